@@ -84,6 +84,13 @@ def prepare_interactions(activity: DataFrame, settings: PreparationSettings = Pr
     recomputed from the log three times.
     """
     split = workspace.materialize(split_ratings(activity, settings), "split-ratings")
+    return indexed_interactions(split)
+
+
+def indexed_interactions(split: DataFrame) -> DataFrame:
+    """Give split ratings (user_id, game, rating, dataset) their dense ids and
+    return the six interaction columns.  ``split`` is read three times, so it
+    should be a stored table."""
     users = index_users(split)
     games = index_items(split)
     joined = split.join(users.select("user_id", "user_index"), "user_id").join(
