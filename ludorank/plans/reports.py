@@ -89,6 +89,12 @@ SELECT CAST(received_at AS DATE) AS day,
 FROM rec GROUP BY 1
 """
 
+DAILY_PLAYTIME_SQL = f"""
+WITH valid AS ({_VALID_SQL})
+SELECT game, CAST(logged_at AS DATE) AS day, count(*) AS n_sessions, sum(hours) AS total_hours
+FROM valid WHERE logged_at IS NOT NULL GROUP BY game, CAST(logged_at AS DATE)
+"""
+
 
 def run_valid_play_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_play_records(read_activity(spark, data_dir))
