@@ -67,8 +67,8 @@ def late_activity_share(activity: DataFrame) -> DataFrame:
     means logged more than one hour before arrival; ahead means logged after
     arrival.  Columns: day, n_records, n_late, n_ahead, n_no_time, late_share.
     """
-    records = activity.groupBy("activity_id").agg(
-        F.min("received_at").alias("received_at"), F.min("logged_at").alias("logged_at")
+    records = activity.groupBy("activity_id").agg(F.min(F.struct("received_at", "logged_at")).alias("_r")).select(
+        "_r.received_at", "_r.logged_at"
     )
     logged = F.col("logged_at")
     received = F.col("received_at")

@@ -2,7 +2,11 @@
 
 A record is identified by ``activity_id``.  The sender may deliver a record
 more than once: whole-row copies, or redeliveries that differ only in a later
-``received_at``.  Every operator here counts a record once.
+``received_at``.  Every operator here counts a record once and takes its
+values from its earliest delivery.  Where a report only concerns valid play
+records, the validity filter runs first (so it reaches the Parquet scan) and
+the earliest valid delivery supplies the values; when all deliveries agree,
+as the sender promises, both readings are the same.
 
 Deduplication is an aggregation keyed by the record id, so Spark runs it as a
 partial (map-side) aggregate followed by a shuffle: copies that sit in the same
@@ -40,8 +44,10 @@ def valid_play_records(activity: DataFrame) -> DataFrame:
     Columns: activity_id, user_id, game, hours, logged_at.  The validity
     predicate is applied before the shuffle and reaches the Parquet scan.
     """
-    valid = activity.where(is_valid_play()).select("activity_id", "user_id", "game", "hours", "logged_at")
-    once = valid.groupBy("activity_id").agg(F.min(F.struct("user_id", "game", "hours", "logged_at")).alias("_r"))
+    valid = activity.where(is_valid_play()).select("activity_id", "user_id", "game", "hours", "logged_at", "received_at")
+    once = valid.groupBy("activity_id").agg(
+        F.min(F.struct("received_at", "user_id", "game", "hours", "logged_at")).alias("_r")
+    )
     return once.select("activity_id", "_r.user_id", "_r.game", "_r.hours", "_r.logged_at")
 
 
@@ -50,7 +56,8 @@ def rejected_play_records(activity: DataFrame) -> DataFrame:
 
     A candidate has behaviour ``play`` and hours above zero, NaN and +infinity
     included.  The reason is ``non_finite_hours``, else ``null_user``, else
-    ``null_game``; valid candidates give no row.
+    ``null_game``; a record with any valid delivery gives no row, otherwise
+    its earliest delivery is listed.
     Columns: activity_id, user_id, game, hours, reason.
     """
     reason = (
@@ -58,10 +65,14 @@ def rejected_play_records(activity: DataFrame) -> DataFrame:
         .when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(F.col("game").isNull(), F.lit("null_game"))
     )
-    bad = (
-        activity.where(is_play_candidate())
-        .select("activity_id", "user_id", "game", "hours", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    candidates = activity.where(is_play_candidate()).select(
+        "activity_id", "received_at", "user_id", "game", "hours", reason.alias("reason")
+    )
+    once = candidates.groupBy("activity_id").agg(
+        F.count("reason").alias("_bad"),
+        F.count(F.lit(1)).alias("_all"),
+        F.min(F.struct("received_at", "user_id", "game", "hours", "reason")).alias("_r"),
+    )
+    return once.where(F.col("_bad") == F.col("_all")).select(
+        "activity_id", "_r.user_id", "_r.game", "_r.hours", "_r.reason"
     )
-    once = bad.groupBy("activity_id").agg(F.min(F.struct("user_id", "game", "hours", "reason")).alias("_r"))
-    return once.select("activity_id", "_r.user_id", "_r.game", "_r.hours", "_r.reason")

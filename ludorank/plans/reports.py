@@ -15,14 +15,17 @@ from ..operators import engagement, records, titles
 from ..operators.ratings import implicit_ratings, pair_totals, user_activity_summary
 from ..sources.tables import read_activity
 
-# Valid play records: exact label 'play', finite positive hours, both keys.
-_VALID_SQL = """
-  SELECT DISTINCT activity_id, user_id, game, hours, logged_at FROM game_activity
-  WHERE behavior = 'play' AND hours > 0 AND isfinite(hours)
-    AND user_id IS NOT NULL AND game IS NOT NULL
+# Valid play records (exact label 'play', finite positive hours, both keys),
+# one row per record: its earliest valid delivery.
+VALID_PLAY_RECORDS_SQL = """
+SELECT activity_id, user_id, game, hours, logged_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY received_at, user_id, game, hours, logged_at) AS copy_no
+  FROM game_activity
+  WHERE behavior = 'play' AND hours > 0 AND isfinite(hours) AND user_id IS NOT NULL AND game IS NOT NULL)
+WHERE copy_no = 1
 """
 
-VALID_PLAY_RECORDS_SQL = _VALID_SQL
+_VALID_SQL = VALID_PLAY_RECORDS_SQL
 
 DEDUPLICATED_ACTIVITY_SQL = """
 SELECT activity_id, user_id, game, behavior, hours, platform, logged_at, received_at FROM (
@@ -32,12 +35,18 @@ WHERE copy_no = 1
 """
 
 REJECTED_PLAY_RECORDS_SQL = """
-SELECT DISTINCT activity_id, user_id, game, hours,
-  CASE WHEN NOT isfinite(hours) THEN 'non_finite_hours'
-       WHEN user_id IS NULL THEN 'null_user' ELSE 'null_game' END AS reason
-FROM game_activity
-WHERE behavior = 'play' AND (isnan(hours) OR hours > 0)
-  AND NOT (isfinite(hours) AND user_id IS NOT NULL AND game IS NOT NULL)
+WITH candidates AS (
+  SELECT activity_id, received_at, user_id, game, hours,
+    CASE WHEN NOT isfinite(hours) THEN 'non_finite_hours'
+         WHEN user_id IS NULL THEN 'null_user'
+         WHEN game IS NULL THEN 'null_game' END AS reason
+  FROM game_activity
+  WHERE behavior = 'play' AND (isnan(hours) OR hours > 0)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY received_at, user_id, game, hours) AS copy_no,
+         count(*) FILTER (WHERE reason IS NULL) OVER (PARTITION BY activity_id) AS n_valid
+  FROM candidates)
+SELECT activity_id, user_id, game, hours, reason FROM ranked WHERE copy_no = 1 AND n_valid = 0
 """
 
 PAIR_TOTALS_SQL = f"""
@@ -78,8 +87,10 @@ FROM rec GROUP BY game
 
 LATE_ACTIVITY_SHARE_SQL = """
 WITH rec AS (
-  SELECT activity_id, min(received_at) AS received_at, min(logged_at) AS logged_at
-  FROM game_activity GROUP BY activity_id)
+  SELECT activity_id, received_at, logged_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY received_at, logged_at) AS copy_no
+    FROM game_activity)
+  WHERE copy_no = 1)
 SELECT CAST(received_at AS DATE) AS day,
        count(*) AS n_records,
        count(*) FILTER (WHERE logged_at < received_at - INTERVAL 1 HOUR) AS n_late,

@@ -1,9 +1,11 @@
 """Compare a Spark result with a DuckDB statement over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["game_activity", "score_requests", "user_params", "game_params", "model_info"]
@@ -20,14 +22,18 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _normal(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         return v
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return [_normal(x) for x in v.tolist()]
+    if isinstance(v, np.generic):
+        return _normal(v.item())
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, (list, tuple)):
         return [_normal(x) for x in v]
     if isinstance(v, pd.Timestamp):
@@ -38,11 +44,13 @@ def _normal(v):
 def rows(frame: pd.DataFrame, columns):
     out = []
     for rec in frame[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NA or x is pd.NaT) else _normal(x) for x in rec))
+        out.append(tuple(_normal(x) for x in rec))
     return out
 
 
 def _close(a, b, tol):
+    if a == b or (a is None and b == "nan") or (b is None and a == "nan"):
+        return True
     if isinstance(a, float) and isinstance(b, float):
         return a == b or abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, list) and isinstance(b, list):
