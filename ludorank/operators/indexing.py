@@ -46,6 +46,30 @@ def dense_ids(
     )
 
 
+def dense_ids_by_side(counts: DataFrame) -> DataFrame:
+    """Dense ids for several vocabularies with one sort.
+
+    ``counts`` has ``side``, ``key`` and ``n``; within each side, ids run from 0
+    ordered by ``n`` descending, then ``key`` ascending.  The rows of one side
+    are contiguous in the sort, so a row's id is its distance from the first
+    row of its side in its sort partition plus the sizes of that side's rows
+    in earlier partitions.  Columns: side, key, id (int), n.
+    """
+    ordered = counts.select("side", "key", "n").orderBy("side", F.col("n").desc(), F.col("key").asc())
+    tagged = workspace.materialize(
+        ordered.select(
+            "side", "key", "n", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
+        ),
+        "ids",
+    )
+    sizes = tagged.groupBy("side", "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("side").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("side", "_part", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    return tagged.join(F.broadcast(offsets), ["side", "_part"]).select(
+        "side", "key", (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("int").alias("id"), "n"
+    )
+
+
 def index_users(ratings: DataFrame, user: str = "user_id") -> DataFrame:
     """Dense ids of the users of ``ratings``: user_id, user_index, n_ratings."""
     counts = ratings.groupBy(user).agg(F.count(F.lit(1)).alias("n_ratings"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import workspace
-from ..operators.indexing import index_items, index_users
+from ..operators.indexing import dense_ids_by_side
 from ..operators.ratings import MIN_ITEMS_PER_USER, RATING_SCALE, active_ratings, pair_totals
 from ..operators.records import rejected_play_records
 from ..operators.splitting import SPLIT_SEED, VALIDATION_FRACTION, holdout_split
@@ -91,11 +91,16 @@ def indexed_interactions(split: DataFrame) -> DataFrame:
     """Give split ratings (user_id, game, rating, dataset) their dense ids and
     return the six interaction columns.  ``split`` is read three times, so it
     should be a stored table."""
-    users = index_users(split)
-    games = index_items(split)
-    joined = split.join(users.select("user_id", "user_index"), "user_id").join(
-        games.select("game", "game_index"), "game"
+    user_counts = split.groupBy(F.col("user_id").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    game_counts = split.groupBy(F.col("game").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    ids = dense_ids_by_side(
+        user_counts.select(F.lit("user").alias("side"), "key", "n").unionByName(
+            game_counts.select(F.lit("game").alias("side"), "key", "n")
+        )
     )
+    users = ids.where(F.col("side") == "user").select(F.col("key").alias("user_id"), F.col("id").alias("user_index"))
+    games = ids.where(F.col("side") == "game").select(F.col("key").alias("game"), F.col("id").alias("game_index"))
+    joined = split.join(users, "user_id").join(games, "game")
     return joined.select(
         F.col("user_index").cast("int"),
         F.col("game_index").cast("int"),
