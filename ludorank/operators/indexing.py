@@ -82,6 +82,14 @@ def index_items(ratings: DataFrame, item: str = "game") -> DataFrame:
     return dense_ids(counts, item, "n_ratings", "game_index")
 
 
+def vocabularies(interactions: DataFrame) -> DataFrame:
+    """The user and game id maps held in prepared interactions.
+    Columns: side ('user' or 'game'), key, idx."""
+    users = interactions.select(F.lit("user").alias("side"), F.col("user_id").alias("key"), F.col("user_index").alias("idx"))
+    games = interactions.select(F.lit("game").alias("side"), F.col("game").alias("key"), F.col("game_index").alias("idx"))
+    return users.distinct().unionByName(games.distinct())
+
+
 def resolve_ids(
     requests: DataFrame,
     users: DataFrame,

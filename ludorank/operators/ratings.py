@@ -47,6 +47,14 @@ def implicit_ratings(pairs: DataFrame, scale: float = RATING_SCALE) -> DataFrame
     ).withColumn("rating", (F.col("total_hours") / F.col("user_max_hours")) * F.lit(float(scale)))
 
 
+def item_counts(pairs: DataFrame) -> DataFrame:
+    """Attach to each pair its user's number of rated games (a window over the
+    user partitioning).  Columns: user_id, game, total_hours, n_games."""
+    return pairs.select(
+        "user_id", "game", "total_hours", F.count("game").over(Window.partitionBy("user_id")).alias("n_games")
+    )
+
+
 def user_activity_summary(pairs: DataFrame, min_items: int = MIN_ITEMS_PER_USER) -> DataFrame:
     """Per-user figures that decide the activity filter.
 

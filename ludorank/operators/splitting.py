@@ -47,6 +47,19 @@ def holdout_split(
     return ratings.withColumn("dataset", dataset)
 
 
+def split_ranks(ratings: DataFrame, seed: int = SPLIT_SEED, user: str = "user_id", item: str = "game") -> DataFrame:
+    """Each rating's 1-based position in its user's seeded order, with the
+    user's rating count.  Columns: user, item, split_rank, n_ratings."""
+    by_user = Window.partitionBy(user)
+    ordered = by_user.orderBy(split_order_key(seed, user, item), F.col(item))
+    return ratings.select(
+        user,
+        item,
+        F.row_number().over(ordered).alias("split_rank"),
+        F.count(F.lit(1)).over(by_user).alias("n_ratings"),
+    )
+
+
 def checked_split_label(c: str = "dataset"):
     """The split label, or a query failure for anything but ``train``/``val``.
 

@@ -8,13 +8,17 @@ over views named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import workspace
-from ..operators.indexing import index_items, index_users, resolve_ids
+from ..operators.indexing import index_items, index_users, resolve_ids, vocabularies
+from ..operators.ratings import item_counts, pair_totals
+from ..operators.splitting import split_partition, split_ranks
 from ..operators.stats import dataset_stats, rating_histogram, validation_only_games
 from ..sources import storage
 from ..sources.tables import read_activity, read_requests
 from .preparation import PREPARED_INTERACTIONS_SQL, prepare_interactions, split_ratings
+from .reports import VALID_PLAY_RECORDS_SQL
 
 _PREPARED = f"WITH prepared AS ({PREPARED_INTERACTIONS_SQL})"
 
@@ -103,3 +107,58 @@ def run_resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     split = workspace.materialize(split_ratings(read_activity(spark, data_dir)), "split-ratings")
     return resolve_ids(read_requests(spark, data_dir), index_users(split), index_items(split))
 
+
+
+ACTIVE_RATINGS_SQL = f"""{_PREPARED} SELECT user_id, game, rating FROM prepared"""
+
+USER_ITEM_COUNTS_SQL = f"""
+WITH valid AS ({VALID_PLAY_RECORDS_SQL}),
+pairs AS (SELECT user_id, game, sum(hours) AS total_hours FROM valid GROUP BY user_id, game)
+SELECT user_id, game, total_hours, count(game) OVER (PARTITION BY user_id) AS n_games FROM pairs
+"""
+
+SPLIT_RANKS_SQL = f"""{_PREPARED}
+SELECT user_id, game,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY md5(concat('42|', user_id, '|', game)), game) AS INTEGER)
+           AS split_rank,
+       count(*) OVER (PARTITION BY user_id) AS n_ratings
+FROM prepared
+"""
+
+SPLIT_PARTS_SQL = f"{_PREPARED} SELECT user_index, game_index, rating, dataset FROM prepared"
+
+VOCABULARIES_SQL = f"""{_PREPARED}
+SELECT DISTINCT 'user' AS side, user_id AS key, user_index AS idx FROM prepared
+UNION ALL
+SELECT DISTINCT 'game', game, game_index FROM prepared
+"""
+
+
+def run_active_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of the users that pass the activity filter: user_id, game, rating."""
+    return split_ratings(read_activity(spark, data_dir)).select("user_id", "game", "rating")
+
+
+def run_user_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair total with its user's count of rated games (before the filter):
+    user_id, game, total_hours, n_games."""
+    return item_counts(pair_totals(read_activity(spark, data_dir)))
+
+
+def run_split_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active rating's position in its user's seeded split order:
+    user_id, game, split_rank, n_ratings (ranks above n - ceil(0.2 n) are 'val')."""
+    ratings = split_ratings(read_activity(spark, data_dir))
+    return split_ranks(ratings)
+
+
+def run_split_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated train and validation parts of the prepared interactions,
+    (user_index, game_index, rating) each, labelled by the part they came from."""
+    train, val = split_partition(prepare_interactions(read_activity(spark, data_dir)))
+    return train.withColumn("dataset", F.lit("train")).unionByName(val.withColumn("dataset", F.lit("val")))
+
+
+def run_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user and game id maps recovered from prepared interactions: side, key, idx."""
+    return vocabularies(prepare_interactions(read_activity(spark, data_dir)))
