@@ -83,6 +83,25 @@ def norm(a: str | Column) -> Column:
     return F.sqrt(dot(a, a))
 
 
+# Hours are summed as whole micro-hours (64-bit integers), so a total is the
+# exact sum of its inputs, whatever order a partitioning adds them in.
+MICROS_PER_HOUR = 1_000_000
+
+
+def micro_hours(c: str | Column) -> Column:
+    """Hours as a whole number of micro-hours."""
+    return F.round(col(c) * F.lit(float(MICROS_PER_HOUR))).cast("long")
+
+
+def hours_from_micros(c: str | Column) -> Column:
+    return col(c).cast("double") / F.lit(float(MICROS_PER_HOUR))
+
+
+def exact_hours_sum(c: str | Column) -> Column:
+    """Sum of hours that does not depend on the order of addition."""
+    return hours_from_micros(F.sum(micro_hours(c)))
+
+
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone is."""
     micros = F.unix_micros(col(c))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import is_valid_play
+from ..functions.expressions import exact_hours_sum, is_valid_play
 
 # Ratings are scaled into (0, RATING_SCALE].
 RATING_SCALE = 10.0
@@ -23,11 +23,12 @@ MIN_ITEMS_PER_USER = 5
 
 def pair_totals(activity: DataFrame) -> DataFrame:
     """Hours and record count per (user_id, game) over valid play records,
-    each record counted once.  Columns: user_id, game, total_hours, n_records."""
+    each record counted once; hours are summed exactly, so a total does not
+    depend on the partitioning.  Columns: user_id, game, total_hours, n_records."""
     valid = activity.where(is_valid_play()).select("user_id", "game", "activity_id", "hours")
     once = valid.groupBy("user_id", "game", "activity_id").agg(F.max("hours").alias("hours"))
     return once.groupBy("user_id", "game").agg(
-        F.sum("hours").alias("total_hours"), F.count(F.lit(1)).alias("n_records")
+        exact_hours_sum("hours").alias("total_hours"), F.count(F.lit(1)).alias("n_records")
     )
 
 
@@ -63,7 +64,7 @@ def user_activity_summary(pairs: DataFrame, min_items: int = MIN_ITEMS_PER_USER)
     return pairs.groupBy("user_id").agg(
         F.count("game").alias("n_games"),
         F.max("total_hours").alias("max_hours"),
-        F.sum("total_hours").alias("total_hours"),
+        exact_hours_sum("total_hours").alias("total_hours"),
     ).withColumn("is_active", F.col("n_games") >= F.lit(min_items))
 
 

@@ -113,7 +113,7 @@ ACTIVE_RATINGS_SQL = f"""{_PREPARED} SELECT user_id, game, rating FROM prepared"
 
 USER_ITEM_COUNTS_SQL = f"""
 WITH valid AS ({VALID_PLAY_RECORDS_SQL}),
-pairs AS (SELECT user_id, game, sum(hours) AS total_hours FROM valid GROUP BY user_id, game)
+pairs AS (SELECT user_id, game, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total_hours FROM valid GROUP BY user_id, game)
 SELECT user_id, game, total_hours, count(game) OVER (PARTITION BY user_id) AS n_games FROM pairs
 """
 

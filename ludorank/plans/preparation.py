@@ -36,7 +36,7 @@ WITH valid AS (
   SELECT DISTINCT activity_id, user_id, game, hours FROM game_activity
   WHERE behavior = 'play' AND hours > 0 AND isfinite(hours)
     AND user_id IS NOT NULL AND game IS NOT NULL),
-pairs AS (SELECT user_id, game, sum(hours) AS total FROM valid GROUP BY user_id, game),
+pairs AS (SELECT user_id, game, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total FROM valid GROUP BY user_id, game),
 rated AS (
   SELECT user_id, game, (total / max(total) OVER (PARTITION BY user_id)) * 10.0 AS rating,
          count(*) OVER (PARTITION BY user_id) AS n

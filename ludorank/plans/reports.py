@@ -51,13 +51,13 @@ SELECT activity_id, user_id, game, hours, reason FROM ranked WHERE copy_no = 1 A
 
 PAIR_TOTALS_SQL = f"""
 WITH valid AS ({_VALID_SQL})
-SELECT user_id, game, sum(hours) AS total_hours, count(*) AS n_records
+SELECT user_id, game, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total_hours, count(*) AS n_records
 FROM valid GROUP BY user_id, game
 """
 
 IMPLICIT_RATINGS_SQL = f"""
 WITH valid AS ({_VALID_SQL}),
-pairs AS (SELECT user_id, game, sum(hours) AS total_hours FROM valid GROUP BY user_id, game)
+pairs AS (SELECT user_id, game, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total_hours FROM valid GROUP BY user_id, game)
 SELECT user_id, game, total_hours,
        max(total_hours) OVER (PARTITION BY user_id) AS user_max_hours,
        (total_hours / max(total_hours) OVER (PARTITION BY user_id)) * 10.0 AS rating
@@ -66,8 +66,8 @@ FROM pairs
 
 USER_ACTIVITY_SUMMARY_SQL = f"""
 WITH valid AS ({_VALID_SQL}),
-pairs AS (SELECT user_id, game, sum(hours) AS total FROM valid GROUP BY user_id, game)
-SELECT user_id, count(*) AS n_games, max(total) AS max_hours, sum(total) AS total_hours,
+pairs AS (SELECT user_id, game, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total FROM valid GROUP BY user_id, game)
+SELECT user_id, count(*) AS n_games, max(total) AS max_hours, CAST(sum(CAST(round(total * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total_hours,
        count(*) >= 5 AS is_active
 FROM pairs GROUP BY user_id
 """
@@ -81,7 +81,8 @@ SELECT game,
        count(DISTINCT user_id) FILTER (WHERE behavior = 'purchase') AS n_owners,
        count(DISTINCT user_id) FILTER (WHERE valid) AS n_players,
        count(*) FILTER (WHERE valid) AS n_sessions,
-       coalesce(sum(hours) FILTER (WHERE valid), 0.0) AS total_hours
+       CAST(coalesce(sum(CASE WHEN valid THEN CAST(round(hours * 1000000) AS BIGINT) END), 0) AS DOUBLE)
+           / CAST(1000000 AS DOUBLE) AS total_hours
 FROM rec GROUP BY game
 """
 
@@ -102,7 +103,7 @@ FROM rec GROUP BY 1
 
 DAILY_PLAYTIME_SQL = f"""
 WITH valid AS ({_VALID_SQL})
-SELECT game, CAST(logged_at AS DATE) AS day, count(*) AS n_sessions, sum(hours) AS total_hours
+SELECT game, CAST(logged_at AS DATE) AS day, count(*) AS n_sessions, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total_hours
 FROM valid WHERE logged_at IS NOT NULL GROUP BY game, CAST(logged_at AS DATE)
 """
 
