@@ -37,15 +37,26 @@ TOTALS_SCHEMA = T.StructType(
 IDS_SCHEMA = T.StructType([T.StructField("activity_id", T.LongType())])
 
 
-def merge_batch(spark: SparkSession, records: DataFrame, table_dir: str, ids_dir: str, batch_id: int) -> None:
+# Batches between snapshots of the totals table (bounds the cost of reads).
+SNAPSHOT_EVERY = 30
+
+
+def merge_batch(
+    spark: SparkSession,
+    records: DataFrame,
+    table_dir: str,
+    ids_dir: str,
+    batch_id: int,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> None:
     """Upsert one batch of raw log records into the totals table."""
     valid = records.where(is_valid_play()).select("activity_id", "user_id", "game", "hours")
     once = valid.groupBy("activity_id").agg(F.min(F.struct("user_id", "game", "hours")).alias("_r")).select(
         "activity_id", "_r.user_id", "_r.game", "_r.hours"
     )
-    seen = changelog.read_versions(spark, ids_dir, IDS_SCHEMA)
+    seen = changelog.read_versions(spark, ids_dir, IDS_SCHEMA, before=batch_id)
     if seen is not None:
-        once = once.join(seen.where(F.col(changelog.BATCH_COLUMN) < batch_id).select("activity_id"), "activity_id", "left_anti")
+        once = once.join(seen.select("activity_id"), "activity_id", "left_anti")
     changelog.write_batch(once.select("activity_id"), ids_dir, batch_id)
     fresh = changelog.read_versions(spark, ids_dir, IDS_SCHEMA).where(F.col(changelog.BATCH_COLUMN) == batch_id)
     delta = (
@@ -53,13 +64,11 @@ def merge_batch(spark: SparkSession, records: DataFrame, table_dir: str, ids_dir
         .groupBy("user_id", "game")
         .agg(F.sum(micro_hours("hours")).alias("_micros"), F.count(F.lit(1)).alias("_n"))
     )
-    versions = changelog.read_versions(spark, table_dir, TOTALS_SCHEMA)
+    versions = changelog.read_versions(spark, table_dir, TOTALS_SCHEMA, before=batch_id)
     if versions is None:
         updated = delta.select("user_id", "game", F.col("_micros").alias("micro_hours"), F.col("_n").alias("n_records"))
     else:
-        earlier = versions.where(F.col(changelog.BATCH_COLUMN) < batch_id).join(
-            delta.select("user_id", "game"), ["user_id", "game"], "left_semi"
-        )
+        earlier = versions.join(delta.select("user_id", "game"), ["user_id", "game"], "left_semi")
         prior = changelog.current(earlier, ["user_id", "game"])
         updated = delta.join(prior, ["user_id", "game"], "left").select(
             "user_id",
@@ -68,6 +77,8 @@ def merge_batch(spark: SparkSession, records: DataFrame, table_dir: str, ids_dir
             (F.coalesce(F.col("n_records"), F.lit(0)) + F.col("_n")).alias("n_records"),
         )
     changelog.write_batch(updated, table_dir, batch_id)
+    if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+        changelog.snapshot(spark, table_dir, TOTALS_SCHEMA, ["user_id", "game"], batch_id)
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -98,3 +98,34 @@ def test_daily_merge_counts_each_record_once(spark, scratch_dir):
     merge_batch(spark, log.where(day >= F.lit(T0.date() + 3 * DAY)), table, ids, 4)  # the same day sent twice
     got = sorted(tuple(r) for r in read_totals(spark, table).collect())
     assert got == sorted(tuple(r) for r in pair_totals(log).collect())
+
+
+def test_snapshots_do_not_change_what_is_read(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from ludorank.sources import changelog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{scratch_dir}/log"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4), ("d", 4)]]
+    for n, rows in enumerate(batches):
+        changelog.write_batch(spark.createDataFrame(rows, schema), path, n)
+        if n == 1:
+            changelog.snapshot(spark, path, schema, ["k"], n)
+    got = {r["k"]: r["v"] for r in changelog.read_current(spark, path, schema, ["k"]).collect()}
+    assert got == {"a": 2, "b": 4, "c": 3, "d": 4}
+    # a replayed batch reads only what came before it, snapshot or not
+    before = changelog.current(changelog.read_versions(spark, path, schema, before=1), ["k"]).collect()
+    assert {r["k"]: r["v"] for r in before} == {"a": 1, "b": 1}
+    assert changelog.latest_snapshot(spark, path) == 1
+
+
+def test_merge_with_snapshots_equals_pair_totals(spark, scratch_dir):
+    log = made_up_log(spark)
+    table, ids = f"{scratch_dir}/totals", f"{scratch_dir}/ids"
+    day = F.to_date("received_at")
+    days = sorted({r[0] for r in log.select(day).collect()})
+    for n, d in enumerate(days):
+        merge_batch(spark, log.where(day == F.lit(d)), table, ids, n, snapshot_every=2)
+    got = sorted(tuple(r) for r in read_totals(spark, table).collect())
+    assert got == sorted(tuple(r) for r in pair_totals(log).collect())
