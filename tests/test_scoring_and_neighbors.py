@@ -17,6 +17,7 @@ GAMES = "game string, bias double, factors array<double>"
 
 
 def test_scores_and_unknown_names(spark):
+    # a made-up two-user, two-game model and requests with near-miss names
     users = spark.createDataFrame([("u1", 0.5, [1.0, 2.0]), ("u2", -6.0, [0.0, 0.0])], USERS)
     games = spark.createDataFrame([("g1", -0.25, [0.5, -1.0]), ("g2", 0.0, [0.0, 0.0])], GAMES)
     requests = spark.createDataFrame(
@@ -31,6 +32,7 @@ def test_scores_and_unknown_names(spark):
 
 
 def test_resolve_ids_needs_both_names(spark):
+    # made-up requests and vocabularies
     requests = spark.createDataFrame([(1, "a", "x"), (2, "a", "zz"), (3, None, "x"), (4, "b", "y")], "request_id long, user_id string, game string")
     users = spark.createDataFrame([("a", 0), ("b", 1)], "user_id string, user_index int")
     games = spark.createDataFrame([("x", 0), ("y", 1)], "game string, game_index int")
