@@ -78,11 +78,6 @@ def dot(a: str | Column, b: str | Column) -> Column:
     return F.aggregate(F.zip_with(col(a), col(b), lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def norm(a: str | Column) -> Column:
-    """Euclidean length of a double array."""
-    return F.sqrt(dot(a, a))
-
-
 # Hours are summed as whole micro-hours (64-bit integers), so a total is the
 # exact sum of its inputs, whatever order a partitioning adds them in.
 MICROS_PER_HOUR = 1_000_000
@@ -108,21 +103,11 @@ def utc_date(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def hash_uniform(*parts: str | Column, offset: int = 1) -> Column:
-    """A uniform draw in (0, 1) from the MD5 of the '|'-joined parts.
-
-    Eight hex digits starting at ``offset`` give a 32-bit integer ``h`` and the
-    draw is ``(h + 0.5) / 2^32``.  MD5 makes the value a function of the key
-    alone, so it is the same on every partitioning and every rerun.
-    """
-    digest = F.md5(F.concat_ws("|", *[col(p) for p in parts]))
-    h = F.conv(F.substring(digest, offset, 8), 16, 10).cast("double")
-    return (h + F.lit(0.5)) / F.lit(4294967296.0)
-
-
 def hash_normal(*parts: str | Column) -> Column:
     """A standard-normal draw from the key, by the Box-Muller transform on two
-    32-bit slices of its MD5."""
+    32-bit slices of the MD5 of the '|'-joined parts: hex digits 1-8 and 9-16
+    give 32-bit integers h1, h2, and u = (h + 0.5) / 2^32.  MD5 makes the draw
+    a function of the key alone, the same on every partitioning and rerun."""
     digest = F.md5(F.concat_ws("|", *[col(p) for p in parts]))
     u1 = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
     u2 = (F.conv(F.substring(digest, 9, 8), 16, 10).cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
