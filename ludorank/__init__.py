@@ -16,4 +16,19 @@ Layout:
 * ``streaming``  -- Structured Streaming versions of the incremental jobs
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle the package's functions by value into Python tasks, so executors
+    run the kernels without an installed copy of the package."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
