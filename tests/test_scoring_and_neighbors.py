@@ -145,3 +145,37 @@ def test_sketches_stay_within_tolerance(spark, medium_dir):
             assert len(ranks) > 0
             target = math.ceil(q * n)
             assert np.min(np.abs(ranks - target)) <= max(1, 0.01 * n)
+
+
+def test_buckets_and_shards_give_the_same_answer(spark):
+    """Force several query buckets and item shards, the layout of large inputs."""
+    from pyspark.sql import functions as F
+
+    from ludorank.functions.expressions import dot
+    from ludorank.operators import neighbors
+
+    users, games, rated = made_up_model(spark, n_users=30, n_games=60, k=3, seed=5)
+    expected = brute_recommend(users, games, rated, 0.0, 10)
+    u = spark.createDataFrame(users, USERS)
+    g = spark.createDataFrame(games, GAMES)
+    queries = u.select(F.col("user_id").alias("q"), F.concat(F.array(F.lit(1.0)), "factors").alias("q_vec"),
+                       F.col("bias").alias("q_offset"), F.col("bias").alias("q_bias"), F.col("factors").alias("q_factors"))
+    items = g.select(F.col("game").alias("i"), F.concat(F.array(F.col("bias")), "factors").alias("i_vec"),
+                     F.col("bias").alias("i_bias"), F.col("factors").alias("i_factors"))
+    exclude = spark.createDataFrame(rated, "q string, i string")
+    top = neighbors.top_k(
+        queries, items, 10, lambda: F.col("q_bias") + F.col("i_bias") + dot("q_factors", "i_factors"),
+        exclude=exclude, n_clusters=6, queries_per_group=7, max_shard_items=15,
+    )
+    got = {}
+    for row in top.collect():
+        got.setdefault(row["q"], []).append((row["rank"], row["i"]))
+    assert set(got) == set(expected)
+    for user, best in expected.items():
+        assert [i for _, i in sorted(got[user])] == [b[1] for b in best]
+
+
+def test_shards_pack_whole_clusters():
+    from ludorank.operators.neighbors import pack_shards
+
+    assert pack_shards([5, 5, 5, None, 20, 1], 10) == [0, 0, 1, 1, 2, 3]
