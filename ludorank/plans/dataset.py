@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import workspace
-from ..operators.indexing import index_items, index_users, resolve_ids, vocabularies
+from ..operators.indexing import dense_ids_by_side, index_items, index_users, resolve_ids, vocabularies
 from ..operators.ratings import item_counts, pair_totals
 from ..operators.splitting import split_partition, split_ranks
 from ..operators.stats import dataset_stats, rating_histogram, validation_only_games
@@ -104,8 +104,19 @@ def run_stats_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids of each request's names, from vocabularies built with one sort."""
     split = workspace.materialize(split_ratings(read_activity(spark, data_dir)), "split-ratings")
-    return resolve_ids(read_requests(spark, data_dir), index_users(split), index_items(split))
+    counts = split.groupBy(F.col("user_id").alias("key")).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("user").alias("side"), "key", "n"
+    ).unionByName(
+        split.groupBy(F.col("game").alias("key")).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("game").alias("side"), "key", "n"
+        )
+    )
+    ids = dense_ids_by_side(counts)
+    users = ids.where(F.col("side") == "user").select(F.col("key").alias("user_id"), F.col("id").alias("user_index"))
+    games = ids.where(F.col("side") == "game").select(F.col("key").alias("game"), F.col("id").alias("game_index"))
+    return resolve_ids(read_requests(spark, data_dir), users, games)
 
 
 
