@@ -224,3 +224,16 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
                 yield pa.record_batch([block.column(id_column), pa.array(names[best], pa.string()), pa.array(score), pa.array(strange, from_pandas=True)], names=schema.names)
 
     return docs.select(id_column, text_column).mapInArrow(tasks, schema)
+
+
+def keep_determined(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
+    """The documents, unchanged, without those whose language is ``und``."""
+    learned = bool(model.languages)
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in row_blocks(batch, text_column):
+                texts = block.column(text_column)
+                yield block.filter(pa.array(_has_letter(texts, *text_bytes(texts)) & learned))
+
+    return docs.mapInArrow(tasks, docs.schema)
