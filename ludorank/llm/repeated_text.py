@@ -228,6 +228,7 @@ def _repeats(docs: DataFrame, beginnings: DataFrame, splitters: np.ndarray, leng
 def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes."""
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    docs = docs.where("id is not null")  # as in the inner join, so that both joins read one shuffle of the texts
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     splitters = _splitters(docs, length, -(-total // BUCKET_BYTES))
     digests = docs.where(F.octet_length("text") >= length).select("id", F.unhex(F.md5("text")).alias("digest"))
