@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ludorank.llm.buffers import LOWER, WHITE_SPACE, gram_hashes, mix, row_blocks, span_hashes, text_bytes, word_spans
 from ludorank.llm.components import connected_components, smallest_linked
+from ludorank.llm.id_filter import probably_among
 from ludorank.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -178,11 +179,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     one that links to another shares at least ``1 + size // 20`` of them.
     """
     least = F.ceil(F.col("n_shingles") * percent / 100)
+    times = F.count("*").over(Window.partitionBy("id"))
     shared = sets.select("id", "n_shingles", F.explode("singles").alias("key"))
     for _ in range(_ROUNDS):
-        shared = materialize(_neighbours(shared, percent), "shared")
-        enough = shared.groupBy("id").agg(F.count("*").alias("times"), F.first("n_shingles").alias("n_shingles")).where(F.col("times") > F.floor(least / _MORE)).select("id")
-        shared = shared.join(enough, "id", "left_semi")
+        shared = _neighbours(shared, percent).withColumn("times", times).where(F.col("times") > F.floor(least / _MORE)).drop("times")
+        shared = materialize(shared, "shared")
     small = sets.select("id", "n_shingles", F.explode("pairs").alias("key"))
     meeting = _neighbours(shared, percent).unionByName(_neighbours(small, percent))
     return meeting.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
@@ -228,7 +229,8 @@ def _verify(docs: DataFrame, members: DataFrame, size: int, percent: int, id_col
         F.transform(F.sequence(F.lit(0), F.col("last")), lambda j: F.concat_ws(" ", F.col("component"), F.least("part", j), F.greatest("part", j)))
     )
     placed = parts.join(last, "component").select("id", "component", unit.alias("units"))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(placed, "id")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = probably_among(texts, members, "id").hint("merge").join(placed, "id")
     texts = texts.select("id", "component", "text", F.explode("units").alias("unit"))
 
     def compare(table: pa.Table) -> pa.Table:
