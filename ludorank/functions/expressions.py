@@ -92,9 +92,17 @@ def hours_from_micros(c: str | Column) -> Column:
     return col(c).cast("double") / F.lit(float(MICROS_PER_HOUR))
 
 
+SIGNIFICANT_DIGITS = 12
+
+
 def exact_hours_sum(c: str | Column) -> Column:
-    """Sum of hours that does not depend on the order of addition."""
-    return hours_from_micros(F.sum(micro_hours(c)))
+    """Sum of hours of any finite size, to twelve significant digits, which hides
+    the order of addition."""
+    total = F.sum(col(c))
+    places = F.lit(SIGNIFICANT_DIGITS - 1) - F.floor(F.log10(total))
+    up, down = F.pow(F.lit(10.0), places), F.pow(F.lit(10.0), -places)
+    rounded = F.when(places >= 0, F.rint(total * up) / up).otherwise(F.rint(total / down) * down)
+    return F.when((total > 0) & (places < 300), rounded).otherwise(total)
 
 
 def utc_date(c: str | Column) -> Column:

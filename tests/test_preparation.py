@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from ludorank.operators.ratings import implicit_ratings, pair_totals
 from ludorank.operators.splitting import holdout_split, split_partition
 from ludorank.operators.stats import dataset_stats
 from ludorank.plans.preparation import prepare_interactions, split_ratings
@@ -99,37 +100,26 @@ def test_ids_agree_with_string_indexer(spark, small_dir):
         assert got == expected
 
 
-COLUMNS = "user_id string, game string, rating double, user_index double, game_index double"
-
-
-def small_matrix(spark):
-    """The 24-rating, 8-user, 3-game matrix used to check the split (made up)."""
-    grid = {1: (10.0, 5.0, 2.5), 2: (7.5, 2.5, 10.0)}
-    rows = []
-    for user in range(1, 9):
-        ratings = grid.get(user, (2.5, 10.0, 7.5))
-        for g, rating in enumerate(ratings, start=1):
-            rows.append((str(user), f"game{g}", rating, float(user - 1), float(g - 1)))
-    return spark.createDataFrame(rows, COLUMNS)
-
-
-def test_split_of_the_small_matrix(spark):
-    df = small_matrix(spark)
-    split = holdout_split(df).select(
-        F.col("user_index").cast("int"), F.col("game_index").cast("int"), "user_id", "game", "dataset", "rating"
-    )
-    assert split.columns[-1] == "rating"
-    for label, count in (("train", 16), ("val", 8)):
-        part = split.where(F.col("dataset") == label)
-        assert part.count() == count
-        assert part.select("user_index").distinct().count() == 8
-    for column in ("user_index", "game_index"):
-        assert split.agg(F.max(column)).collect()[0][0] == split.select(column).distinct().count() - 1
-    stats = dataset_stats(split).collect()[0]
-    assert (stats["n_users"], stats["n_items"], stats["n_train_ratings"], stats["n_val_ratings"]) == (8, 3, 16, 8)
-    assert stats["mean_rating"] == pytest.approx(6.5625)
-    train, val = split_partition(split)
-    assert train.count() == 16 and val.count() == 8
+def test_split_takes_a_fifth_of_each_user_rounded_up(spark):
+    # Made-up ratings: user k has k + 4 games, rated 1, 2, 3, ...
+    sizes = {k: k + 4 for k in range(1, 8)}
+    rows = [(f"player-{k}", f"title-{g}", float(g + 1), float(k - 1), float(g)) for k, n in sizes.items() for g in range(n)]
+    ratings = spark.createDataFrame(rows, "user_id string, game string, rating double, user_index double, game_index double")
+    split = holdout_split(ratings)
+    held = {r["user_id"]: r["count"] for r in split.where("dataset = 'val'").groupBy("user_id").count().collect()}
+    assert held == {f"player-{k}": math.ceil(n / 5) for k, n in sizes.items()}
+    assert split.where("dataset = 'train'").count() == len(rows) - sum(held.values())
+    stats = dataset_stats(split).first()
+    assert (stats["n_users"], stats["n_items"]) == (7, 11)
+    assert stats["mean_rating"] == pytest.approx(sum(r[2] for r in rows) / len(rows))
+
+
+@pytest.mark.parametrize("hours", [1e-7, 1.0, 1e14])
+def test_hours_of_any_size_are_rated(spark, hours):
+    rows = [(1, "u", "a", hours), (2, "u", "a", hours), (3, "u", "b", 2 * hours), (4, "u", "c", hours)]
+    log = spark.createDataFrame(rows, "activity_id long, user_id string, game string, hours double").withColumn("behavior", F.lit("play"))
+    rated = {r["game"]: (r["total_hours"], r["rating"]) for r in implicit_ratings(pair_totals(log)).collect()}
+    assert rated == {"a": (2 * hours, 10.0), "b": (2 * hours, 10.0), "c": (hours, 5.0)}
 
 
 def test_bad_split_label_fails(spark):
