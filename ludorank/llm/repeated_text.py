@@ -36,6 +36,7 @@ from ludorank.llm.buffers import mix, row_blocks, text_bytes
 LENGTH = 50
 #: An anchor stands among the first so many bytes of a string.
 REACH = 18
+_HALF = REACH // 2
 #: Text bytes whose suffixes one bucket sorts.
 BUCKET_BYTES = 16 << 20
 _SAMPLE_ROWS = 2000
@@ -75,13 +76,25 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return row[first], at, at - start[last], at - start[first], leading[at]
 
 
-def _beginnings(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """40-bit hashes of the ``size`` bytes that every string around the anchor holds."""
+def _hashes(data: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """32-bit hashes of the ``size`` bytes from each start."""
     leading = _eight_bytes(data)
-    total = np.zeros(len(at), np.uint64)
+    total = np.zeros(len(start), np.uint64)
     for k in [*range(0, size - 8, 8), size - 8]:
-        total = mix(total + leading[at + k])
-    return total >> np.uint64(24)
+        total = mix(total + leading[start + k])
+    return total >> np.uint64(32)
+
+
+def _beginnings(data: np.ndarray, at: np.ndarray, nearest: np.ndarray, farthest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each anchor is looked up by: its number, and start and hash of a suffix's beginning.
+
+    Strings that start close before the anchor share a long beginning from the anchor
+    on; those that start farther off, one from ``_HALF`` bytes before it.
+    """
+    close, far = np.flatnonzero(nearest < _HALF), np.flatnonzero(farthest >= _HALF)
+    anchor = np.concatenate([close, far])
+    start = np.concatenate([at[close], at[far] - _HALF])
+    return anchor, start, _hashes(data, start, length - _HALF + 1)
 
 
 def _bucket(leading: np.ndarray, hashes: np.ndarray, splitters: np.ndarray) -> np.ndarray:
@@ -149,8 +162,6 @@ def _splitters(docs: DataFrame, length: int, buckets: int) -> np.ndarray:
 
 def _shared_beginnings(docs: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
     """``id`` and ``beginning`` of the anchor suffixes whose beginning several documents have."""
-    size = length - REACH + 1
-
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -163,37 +174,33 @@ def _shared_beginnings(docs: DataFrame, splitters: np.ndarray, length: int) -> D
             bucket, key, ids = bucket[new], key[new], ids[new]
             starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(bucket)])
             ends = pa.array(np.append(starts, len(bucket)), pa.int32())
-            packed = np.stack([key & np.uint64(0xFFFFFFFF)]).astype("<u4")[0]
-            high = (key >> np.uint64(32)).astype(np.uint8).view(np.int8)
-            return pa.record_batch([pa.array(bucket[starts]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in (ids, packed.view(np.int32), high))], names=["bucket", "ids", "low", "high"])
+            return pa.record_batch([pa.array(bucket[starts]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in (ids, key.astype(np.uint32).view(np.int32)))], names=["bucket", "ids", "keys"])
 
         for batch in batches:
             for block in row_blocks(batch, "text"):
                 data, offsets = text_bytes(block.column("text"))
-                row, at, _, _, leading = anchors(data, offsets, length)
-                key = _beginnings(data, at, size)
-                kept.append((_bucket(leading, key, splitters), key, block.column("id").to_numpy()[row]))
+                row, at, nearest, farthest, _ = anchors(data, offsets, length)
+                anchor, start, key = _beginnings(data, at, nearest, farthest, length)
+                kept.append((_bucket(_eight_bytes(data)[start], key, splitters), key, block.column("id").to_numpy()[row[anchor]]))
                 if sum(len(k[0]) for k in kept) > _FLUSH:
                     yield flush()
         if kept:
             yield flush()
 
     def shared(table: pa.Table) -> pa.Table:
-        ids, low, high = (np.concatenate([c.values.to_numpy() if c.is_valid else [] for c in table[name]]) for name in ("ids", "low", "high"))
-        key = (high.astype(np.int64) & 0xFF) << 32 | low.astype(np.int64) & 0xFFFFFFFF
+        ids, key = (np.concatenate([c.values.to_numpy() for c in table[name]]) for name in ("ids", "keys"))
         order = np.argsort(key, kind="stable")
         key, ids = key[order], ids[order]
         same = np.concatenate([[False], key[1:] == key[:-1], [False]])
         several = same[1:] | same[:-1]
         return pa.table({"id": ids[several].astype(np.int64), "beginning": key[several]})
 
-    sent = docs.mapInArrow(tasks, "bucket int, ids array<long>, low array<int>, high array<tinyint>")
-    return sent.groupBy("bucket").applyInArrow(shared, "id long, beginning long")
+    sent = docs.mapInArrow(tasks, "bucket int, ids array<long>, keys array<int>")
+    return sent.groupBy("bucket").applyInArrow(shared, "id long, beginning int")
 
 
 def _repeats(docs: DataFrame, beginnings: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
     """``id``, anchor position ``at`` and ``strings``, the bits of ``earlier_strings``."""
-    size = length - REACH + 1
     wanted = beginnings.groupBy("id").agg(F.collect_set("beginning").alias("beginnings"))
     width = REACH - 1 + length
 
@@ -202,17 +209,18 @@ def _repeats(docs: DataFrame, beginnings: DataFrame, splitters: np.ndarray, leng
             for block in row_blocks(batch, "text"):
                 data, offsets = text_bytes(block.column("text"))
                 row, at, nearest, farthest, leading = anchors(data, offsets, length)
-                key = _beginnings(data, at, size)
+                anchor, _, key = _beginnings(data, at, nearest, farthest, length)
                 listed = block.column("beginnings")
-                asked = mix((listed.flatten().to_numpy().astype(np.uint64) << np.uint64(20)) ^ np.repeat(np.arange(block.num_rows), listed.value_lengths().to_numpy()).astype(np.uint64))
-                use = np.flatnonzero(np.isin(mix((key << np.uint64(20)) ^ row.astype(np.uint64)), asked))
+                asked = listed.flatten().to_numpy().view(np.uint32).astype(np.uint64) | np.repeat(np.arange(block.num_rows, dtype=np.uint64) << np.uint64(32), listed.value_lengths().to_numpy())
+                use = np.unique(anchor[np.isin(key | row[anchor].astype(np.uint64) << np.uint64(32), asked)])
+                spread = _hashes(data, at[use], length - REACH + 1)
                 row, at = row[use], at[use]
                 padded = np.concatenate([np.zeros(REACH - 1, np.uint8), data, np.zeros(length, np.uint8)])
                 context = np.lib.stride_tricks.sliding_window_view(padded, width)[at]
                 text = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(context.tobytes())]).cast(pa.binary())
                 ids = block.column("id").take(pa.array(row))
                 yield pa.record_batch([
-                    pa.array(_bucket(leading[use], key[use], splitters)), ids, pa.array(at - offsets[row]),
+                    pa.array(_bucket(leading[use], spread, splitters)), ids, pa.array(at - offsets[row]),
                     pa.array(nearest[use].astype(np.int8)), pa.array(farthest[use].astype(np.int8)), text,
                 ], names=["bucket", "id", "at", "nearest", "farthest", "context"])
 
