@@ -141,3 +141,13 @@ def test_clean_model_has_no_problems(spark, small_dir):
     users, games, info = (read_table(spark, small_dir, n) for n in ("user_params", "game_params", "model_info"))
     assert validate_model_tables(users, games, info).count() == 0
     assert not math.isnan(info.collect()[0]["mean_rating"])
+
+
+def test_stored_interactions_with_another_label_do_not_load(spark, scratch_dir):
+    from ludorank.sources import storage
+
+    row = (0, 0, "u", "g", "test", 1.0)
+    df = spark.createDataFrame([row], "user_index int, game_index int, user_id string, game string, dataset string, rating double")
+    storage.write_interactions(df, f"{scratch_dir}/interactions")
+    with pytest.raises(ValueError, match="invalid split label: test"):
+        storage.read_interactions(spark, f"{scratch_dir}/interactions")
