@@ -107,7 +107,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, *, id_column: str =
     groups = -(-queries.count() // BLOCK_QUERIES) or 1
     lines = np.random.default_rng(seed).standard_normal((first["width"] or 1, LINES))
 
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(groups).alias("group"), "id", "vector")
     right = queries.select(every(blocks).alias("block"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group"), "id", "vector")
 

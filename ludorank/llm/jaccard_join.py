@@ -114,7 +114,7 @@ def choose_order(docs: DataFrame, size: int, percent: int, text_column: str) ->
     for r in counts.where("kind = 0").orderBy(F.desc("times"), "cell").limit(_CELLS).collect():
         classes[r["cell"]] = min(63, int(r["times"] // usual).bit_length())
     scanned = 1 + total / max(1, distinct)
-    few = lambda n: n - _least_overlap(n, percent)
+    few = lambda n: n - _least_overlap(n, percent)
     sets = np.array([rest.get((1, n), 0) for n in range(_LARGEST_BOUNDARY + 1)])
     subsets = np.array([(few(n) + 2) * (few(n) + 1) / 2 for n in range(len(sets))]) * sets
     lists = np.array([(few(n) + 1) * scanned for n in range(len(sets))]) * sets

@@ -94,7 +94,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, path: str, payloads: bool):
         self.path, self.payloads, self.filters = path, payloads, []
 
-    def pushFilters(self, filters):  # noqa: N802
+    def pushFilters(self, filters):
         for f in filters:
             if isinstance(f, (EqualTo, In, StringStartsWith)) and f.attribute[0] in _HEADERS:
                 self.filters.append((type(f).__name__, f.attribute[0], f.value))
