@@ -9,13 +9,16 @@ so every repeat shows between suffixes at anchors.
 1. Each anchor suffix goes to the bucket of its leading bytes; splitters sampled
    from the corpus divide these ranges evenly.  Buckets find suffix beginnings
    that occur in several documents.
-2. For these alone, the bytes around the anchor follow.  Each bucket sorts its
-   suffixes by several bytes at a time, and runs of neighbours with long enough
+2. For these alone, a hash of the whole stretch of strings around the anchor
+   follows.  A stretch that a smaller document has too is settled.
+3. What remains are the first copies of stretches that begin alike but differ,
+   mostly at the ends of repeated passages.  Their bytes follow; each bucket sorts
+   its suffixes by several bytes at a time, and runs of neighbours with long enough
    common prefixes, and equal bytes in front of the anchor, are repeats.
 
 A leading value that is as frequent as several buckets is spread over them by the
 bytes that follow, so equal suffixes still meet.  Documents that equal an earlier
-one as a whole are settled by their digest and skip step 2.
+one as a whole are settled by their digest and skip steps 2 and 3.
 
 Null and empty texts and texts shorter than ``length`` lose nothing.  Matches
 never cross documents.  Ids are unique integers.
@@ -75,13 +78,58 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return row[first], at, at - start[last], at - start[first], leading[at]
 
 
+def _words_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each given position on as one big-endian number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.lib.stride_tricks.sliding_window_view(padded, 8)[at].view(">u8")[:, 0].astype(np.uint64)
+
+
 def _beginnings(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """40-bit hashes of the ``size`` bytes that every string around the anchor holds."""
-    leading = _eight_bytes(data)
+    """32-bit hashes of the ``size`` bytes that every string around the anchor holds."""
     total = np.zeros(len(at), np.uint64)
     for k in [*range(0, size - 8, 8), size - 8]:
-        total = mix(total + leading[at + k])
-    return total >> np.uint64(24)
+        total = mix(total + _words_at(data, at + k))
+    return total >> np.uint64(32)
+
+
+def _stretches(data: np.ndarray, at: np.ndarray, nearest: np.ndarray, farthest: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hashes of all bytes of the strings around each anchor, and of where these start."""
+    total = (nearest * 32 + farthest).astype(np.uint64)
+    start, end = at - farthest, at - nearest + length
+    for place in [*(start + k for k in range(0, length - 7, 8)), end - 24, end - 16, end - 8]:
+        total = mix(total + _words_at(data, place))
+    return total
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before; the first row does."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return differs
+
+
+def _by_bucket(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Gather columns, the first of which is the bucket, into one row per bucket with a list of each other column."""
+    kept: list[tuple[np.ndarray, ...]] = []
+
+    def packed() -> pa.RecordBatch:
+        bucket, *columns = map(np.concatenate, zip(*kept, strict=True))
+        kept.clear()
+        order = np.argsort(bucket, kind="stable")
+        starts = np.flatnonzero(_changes(bucket[order]))
+        ends = pa.array(np.append(starts, len(bucket)), pa.int32())
+        return pa.record_batch([pa.array(bucket[order][starts]), *(pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns)], names=["bucket", *names])
+
+    for part in parts:
+        kept.append(part)
+        if sum(len(k[0]) for k in kept) > _FLUSH:
+            yield packed()
+    if kept:
+        yield packed()
+
+
+def _listed(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in names]
 
 
 def _bucket(leading: np.ndarray, hashes: np.ndarray, splitters: np.ndarray) -> np.ndarray:
@@ -151,78 +199,105 @@ def _shared_beginnings(docs: DataFrame, splitters: np.ndarray, length: int) -> D
     """``id`` and ``beginning`` of the anchor suffixes whose beginning several documents have."""
     size = length - REACH + 1
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            bucket, key, ids = map(np.concatenate, zip(*kept, strict=True))
-            kept.clear()
-            order = np.lexsort([key, ids, bucket])
-            bucket, key, ids = bucket[order], key[order], ids[order]
-            new = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])])[: len(key)]
-            bucket, key, ids = bucket[new], key[new], ids[new]
-            starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(bucket)])
-            ends = pa.array(np.append(starts, len(bucket)), pa.int32())
-            packed = np.stack([key & np.uint64(0xFFFFFFFF)]).astype("<u4")[0]
-            high = (key >> np.uint64(32)).astype(np.uint8).view(np.int8)
-            return pa.record_batch([pa.array(bucket[starts]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in (ids, packed.view(np.int32), high))], names=["bucket", "ids", "low", "high"])
-
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for block in row_blocks(batch, "text"):
                 data, offsets = text_bytes(block.column("text"))
                 row, at, _, _, leading = anchors(data, offsets, length)
                 key = _beginnings(data, at, size)
-                kept.append((_bucket(leading, key, splitters), key, block.column("id").to_numpy()[row]))
-                if sum(len(k[0]) for k in kept) > _FLUSH:
-                    yield flush()
-        if kept:
-            yield flush()
+                order = np.lexsort([key, row])
+                once = order[_changes(key[order], row[order])]
+                yield _bucket(leading[once], key[once], splitters), block.column("id").to_numpy()[row[once]], key[once].astype(np.uint32).view(np.int32)
 
     def shared(table: pa.Table) -> pa.Table:
-        ids, low, high = (np.concatenate([c.values.to_numpy() if c.is_valid else [] for c in table[name]]) for name in ("ids", "low", "high"))
-        key = (high.astype(np.int64) & 0xFF) << 32 | low.astype(np.int64) & 0xFFFFFFFF
+        ids, key = _listed(table, "ids", "keys")
         order = np.argsort(key, kind="stable")
-        key, ids = key[order], ids[order]
-        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
-        several = same[1:] | same[:-1]
-        return pa.table({"id": ids[several].astype(np.int64), "beginning": key[several]})
+        new = np.append(_changes(key[order]), True)
+        several = order[~(new[1:] & new[:-1])]
+        return pa.table({"id": ids[several], "beginning": key[several]})
+
+    sent = docs.mapInArrow(lambda batches: _by_bucket(parts(batches), ["ids", "keys"]), "bucket int, ids array<long>, keys array<int>")
+    return sent.groupBy("bucket").applyInArrow(shared, "id long, beginning int")
 
-    sent = docs.mapInArrow(tasks, "bucket int, ids array<long>, low array<int>, high array<tinyint>")
-    return sent.groupBy("bucket").applyInArrow(shared, "id long, beginning long")
 
+def _settled(docs: DataFrame, beginnings: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
+    """``covered`` has the bytes (see ``_cover``) around an anchor that a smaller document repeats as a whole.
 
-def _repeats(docs: DataFrame, beginnings: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
-    """``id``, anchor position ``at`` and ``strings``, the bits of ``earlier_strings``."""
+    ``open`` has anchors whose bytes have to be compared: position * 1024 + nearest * 32 + farthest.
+    """
     size = length - REACH + 1
     wanted = beginnings.groupBy("id").agg(F.collect_set("beginning").alias("beginnings"))
-    width = REACH - 1 + length
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for block in row_blocks(batch, "text"):
                 data, offsets = text_bytes(block.column("text"))
                 row, at, nearest, farthest, leading = anchors(data, offsets, length)
                 key = _beginnings(data, at, size)
                 listed = block.column("beginnings")
-                asked = mix((listed.flatten().to_numpy().astype(np.uint64) << np.uint64(20)) ^ np.repeat(np.arange(block.num_rows), listed.value_lengths().to_numpy()).astype(np.uint64))
-                use = np.flatnonzero(np.isin(mix((key << np.uint64(20)) ^ row.astype(np.uint64)), asked))
-                row, at = row[use], at[use]
+                asked = listed.flatten().to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(20)
+                asked ^= np.repeat(np.arange(block.num_rows), listed.value_lengths().to_numpy()).astype(np.uint64)
+                use = np.flatnonzero(np.isin((key << np.uint64(20)) ^ row.astype(np.uint64), asked))
+                row, at, nearest, farthest, key = row[use], at[use], nearest[use], farthest[use], key[use]
+                yield (
+                    _bucket(leading[use], key, splitters), block.column("id").to_numpy()[row], (at - offsets[row]).astype(np.int32),
+                    (nearest * 32 + farthest).astype(np.int16), key.astype(np.uint32).view(np.int32), _stretches(data, at, nearest, farthest, length).view(np.int64),
+                )
+
+    def settle(table: pa.Table) -> pa.Table:
+        columns = _listed(table, *names)
+        order = np.lexsort([columns[0], columns[4], columns[3]])
+        ids, at, reach, key, stretch = (c[order] for c in columns)
+        group, same = _changes(key), _changes(key, stretch)
+        later = ids > ids[same][np.cumsum(same) - 1]
+        member = np.cumsum(group) - 1
+        several = np.bincount(member, same)[member] > 1
+        use = later | several
+        ids, at, reach, later = ids[use], at[use].astype(np.int64), reach[use].astype(np.int64), later[use]
+        return pa.table({"id": ids, "covered": pa.array(_cover(at, reach >> 5, reach & 31), mask=~later), "open": pa.array(at * 1024 + reach, mask=later)})
+
+    names = ["ids", "at", "reach", "keys", "stretches"]
+    around = docs.join(wanted, "id").select("id", "text", "beginnings").mapInArrow(
+        lambda batches: _by_bucket(parts(batches), names), "bucket int, ids array<long>, at array<int>, reach array<short>, keys array<int>, stretches array<long>"
+    )
+    return around.groupBy("bucket").applyInArrow(settle, "id long, covered long, open long")
+
+
+def _cover(at: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+    """The strings that start ``nearest`` to ``farthest`` bytes before an anchor: first start * 32 + distance to the last."""
+    return (at - farthest) * 32 + farthest - nearest
+
+
+def _compared(docs: DataFrame, settled: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
+    """``id`` and ``covered`` of the open anchors, by sorting the bytes around them."""
+    size, width = length - REACH + 1, REACH - 1 + length
+    anchored = settled.where("open is not null").groupBy("id").agg(F.collect_list("open").alias("open"))
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in row_blocks(batch, "text"):
+                data, offsets = text_bytes(block.column("text"))
+                places = block.column("open").flatten().to_numpy()
+                row = np.repeat(np.arange(block.num_rows), block.column("open").value_lengths().to_numpy())
+                at = (places >> 10) + offsets[row]
                 padded = np.concatenate([np.zeros(REACH - 1, np.uint8), data, np.zeros(length, np.uint8)])
                 context = np.lib.stride_tricks.sliding_window_view(padded, width)[at]
                 text = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(context.tobytes())]).cast(pa.binary())
-                ids = block.column("id").take(pa.array(row))
-                yield pa.record_batch([
-                    pa.array(_bucket(leading[use], key[use], splitters)), ids, pa.array(at - offsets[row]),
-                    pa.array(nearest[use].astype(np.int8)), pa.array(farthest[use].astype(np.int8)), text,
-                ], names=["bucket", "id", "at", "nearest", "farthest", "context"])
+                bucket = _bucket(_words_at(data, at), _beginnings(data, at, size), splitters)
+                yield pa.record_batch([pa.array(bucket), block.column("id").take(pa.array(row)), pa.array(places), text], names=["bucket", "id", "open", "context"])
 
     def compare(table: pa.Table) -> pa.Table:
         data, _ = text_bytes(table["context"].combine_chunks())
-        found = earlier_strings(table["id"].to_numpy(), table["nearest"].to_numpy(), table["farthest"].to_numpy(), data.reshape(-1, width), length)
-        return pa.table({"id": table["id"], "at": table["at"], "strings": found}).filter(pa.array(found != 0))
+        ids, places = table["id"].to_numpy(), table["open"].to_numpy()
+        found = earlier_strings(ids, places >> 5 & 31, places & 31, data.reshape(-1, width), length)
+        use = np.flatnonzero(found)
+        found = found[use]
+        # Between the nearest and the farthest repeated string no byte is left, as strings are longer than their distance.
+        nearest, farthest = (np.frexp(bits)[1].astype(np.int64) - 1 for bits in (found & -found, found))
+        return pa.table({"id": ids[use], "covered": _cover(places[use] >> 10, nearest, farthest)})
 
-    around = docs.join(wanted, "id").select("id", "text", "beginnings").mapInArrow(tasks, "bucket int, id long, at long, nearest tinyint, farthest tinyint, context binary")
-    return around.groupBy("bucket").applyInArrow(compare, "id long, at long, strings int")
+    around = docs.join(anchored, "id").select("id", "text", "open").mapInArrow(tasks, "bucket int, id long, open long, context binary")
+    return around.groupBy("bucket").applyInArrow(compare, "id long, covered long")
 
 
 def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -235,8 +310,10 @@ def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: st
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("times")).where("times > 1")
     copies = digests.join(first, "digest").where("id > first").select("id")
     beginnings = _shared_beginnings(docs, splitters, length).join(copies, "id", "left_anti")
-    repeats = _repeats(docs, beginnings, splitters, length)
-    marks = repeats.groupBy("id").agg(F.collect_list(F.struct("at", "strings")).alias("marks")).unionByName(copies.select("id", F.array(F.struct(F.lit(-1).cast("long").alias("at"), F.lit(0).alias("strings"))).alias("marks")))
+    settled = _settled(docs, beginnings, splitters, length)
+    covered = settled.where("covered is not null").select("id", "covered").unionByName(_compared(docs, settled, splitters, length))
+    # A copy of a whole document is marked by -1.
+    marks = covered.unionByName(copies.select("id", F.lit(-1).cast("long").alias("covered"))).groupBy("id").agg(F.collect_list("covered").alias("marks"))
     schema = T.StructType([T.StructField(id_column, T.LongType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,15 +322,12 @@ def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: st
                 data, offsets = text_bytes(block.column("text"))
                 listed = block.column("marks")
                 row = np.repeat(np.arange(block.num_rows), listed.value_lengths().fill_null(0).to_numpy())
-                at, strings = listed.flatten().field("at").to_numpy(), listed.flatten().field("strings").to_numpy()
+                marked = listed.flatten().to_numpy()
+                whole, row, marked = row[marked < 0], row[marked >= 0], marked[marked >= 0]
+                start = (marked >> 5) + offsets[row]
                 change = np.zeros(len(data) + 1, np.int32)
-                for r in range(REACH):
-                    start = (at + offsets[row] - r)[(strings >> r) & 1 == 1]
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + length, -1)
-                whole = row[at < 0]
-                np.add.at(change, offsets[whole], 1)
-                np.add.at(change, offsets[whole + 1], -1)
+                np.add.at(change, np.concatenate([start, offsets[whole]]), 1)
+                np.add.at(change, np.concatenate([start + (marked & 31) + length, offsets[whole + 1]]), -1)
                 gone = np.cumsum(change[:-1]) > 0
                 opens = gone.copy()
                 opens[1:] &= ~gone[:-1]
