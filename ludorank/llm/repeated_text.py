@@ -43,6 +43,7 @@ REACH = 18
 BUCKET_BYTES = 16 << 20
 _SAMPLE_ROWS = 2000
 _FLUSH = 4_000_000
+_PARTS = 16
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -308,7 +309,9 @@ def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: st
     splitters = _splitters(docs, length, -(-total // BUCKET_BYTES))
     digests = docs.where(F.octet_length("text") >= length).select("id", F.unhex(F.md5("text")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("times")).where("times > 1")
-    copies = digests.join(first, "digest").where("id > first").select("id")
+    # A third of all documents may be copies of one, so each digest is looked up in several parts.
+    first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    copies = digests.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)).cast("int")).join(first, ["digest", "part"]).where("id > first").select("id")
     beginnings = _shared_beginnings(docs, splitters, length).join(copies, "id", "left_anti")
     settled = _settled(docs, beginnings, splitters, length)
     covered = settled.where("covered is not null").select("id", "covered").unionByName(_compared(docs, settled, splitters, length))
