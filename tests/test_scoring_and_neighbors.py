@@ -9,8 +9,9 @@ from ludorank.operators.engagement import approx_distinct_players, approx_hours_
 from ludorank.operators.indexing import resolve_ids
 from ludorank.operators.records import valid_play_records
 from ludorank.operators.scoring import score_requests
+from ludorank.plans import recommend
 from ludorank.plans.recommend import recommend_top_games, similar_games
-from ludorank.sources.tables import read_activity
+from ludorank.sources.tables import read_activity, read_table
 
 USERS = "user_id string, bias double, factors array<double>"
 GAMES = "game string, bias double, factors array<double>"
@@ -126,6 +127,31 @@ def test_approximate_searches_keep_recall(spark):
     assert recall >= 0.9
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "medium_dir"])
+def test_approximate_lists_are_full_and_near_the_exact_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    for exact, near, key, found in [
+        (recommend.run_recommend_top_games, recommend.run_recommend_top_games_approx, "user_id", "game"),
+        (recommend.run_similar_games, recommend.run_similar_games_approx, "game", "similar_game"),
+    ]:
+        best, got = (job(spark, data_dir).toPandas().groupby(key)[found].agg(set) for job in (exact, near))
+        assert got.map(len).to_dict() == best.map(len).to_dict()
+        assert np.mean([len(best[k] & got[k]) / len(best[k]) for k in best.index]) >= 0.95
+
+
+def test_approximate_lists_do_not_depend_on_partitions(spark, small_dir):
+    games = read_table(spark, small_dir, "game_params")
+    one, many = (sorted(map(tuple, similar_games(games.repartition(n), exact=False).collect())) for n in (1, 7))
+    assert one == many
+
+
+def test_many_tied_games_come_in_title_order(spark):
+    users = spark.createDataFrame([("u", 0.0, [1.0, 2.0])], USERS)
+    games = spark.createDataFrame([(f"g{j:03d}", 0.5, [0.3, 0.1]) for j in reversed(range(60))], GAMES)
+    top = recommend_top_games(users, games, 3.0, spark.createDataFrame([("u", "g004")], "user_id string, game string"))
+    assert [r["game"] for r in top.orderBy("rank").collect()] == [f"g{j:03d}" for j in range(11) if j != 4]
+
+
 def test_sketches_stay_within_tolerance(spark, medium_dir):
     activity = read_activity(spark, medium_dir)
     records = valid_play_records(activity).toPandas()
