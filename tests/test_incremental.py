@@ -52,6 +52,19 @@ def test_streams_survive_a_restart(spark, scratch_dir, job, reader, batch_equal)
     assert got == sorted(tuple(r) for r in batch_equal(log).collect())
 
 
+def test_streams_remember_records_without_a_time_limit(spark, scratch_dir):
+    """A copy that comes 20 days later counts once; a file 20 days behind the newest counts."""
+    log = made_up_log(spark)
+    again = log.where("activity_id in (1, 6)").withColumn("received_at", F.lit(T0 + 20 * DAY))
+    late = log.where("activity_id = 3").withColumn("activity_id", F.lit(30).cast("long"))
+    landing, ckpt, table = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/table"
+    for part, rows in enumerate([log, again, late]):
+        rows.coalesce(1).write.parquet(f"{landing}/part={part}")
+        jobs.stream_pair_totals(spark, landing, ckpt, table).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_pair_totals(spark, table).collect())
+    assert got == sorted(tuple(r) for r in pair_totals(log.unionByName(late)).collect())
+
+
 def test_daily_playtime_counts_late_records_in_their_day(spark, scratch_dir):
     log = made_up_log(spark)
     landing, ckpt, table = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/table"
