@@ -36,8 +36,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable location under the shared folder, the same on every run."""
-    return "/".join([shared_root(spark), "ludorank-jobs", *parts])
+    """A fresh location for the results of one run of a job, so that those of other
+    runs and other data sets stay readable."""
+    return "/".join([shared_root(spark), "ludorank-jobs", *parts, uuid.uuid4().hex])
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
