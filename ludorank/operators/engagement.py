@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import PURCHASE, hours_from_micros, is_valid_play, micro_hours, utc_date
+from .records import deduplicate_activity
 
 # Relative standard deviation asked of the HyperLogLog++ distinct counter.
 DISTINCT_RSD = 0.01
@@ -60,6 +61,27 @@ def game_engagement_summary(activity: DataFrame) -> DataFrame:
     )
 
 
+def user_history_summary(activity: DataFrame) -> DataFrame:
+    """Per user: first and last activity, active UTC days and valid play sessions.
+
+    Records of any behaviour count as activity; those without ``logged_at`` only add
+    sessions.  Days are grouped first, so no distinct aggregate is needed.
+    Columns: user_id, first_activity, last_activity, active_days, n_sessions.
+    """
+    records = deduplicate_activity(activity.select("activity_id", "user_id", "game", "behavior", "hours", "logged_at", "received_at"))
+    per_day = (
+        records.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", utc_date("logged_at").alias("day"))
+        .agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"), F.count_if(is_valid_play()).alias("sessions"))
+    )
+    return per_day.groupBy("user_id").agg(
+        F.min("first").alias("first_activity"),
+        F.max("last").alias("last_activity"),
+        F.count("day").alias("active_days"),
+        F.sum("sessions").alias("n_sessions"),
+    )
+
+
 def late_activity_share(activity: DataFrame) -> DataFrame:
     """Ingestion lateness per UTC arrival day.
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 from ..operators import scoring, sgd
+from ..operators.coverage import model_coverage
 from ..operators.factors import initial_model
 from ..operators.model_checks import validate_model_tables
 from ..operators.titles import unmatched_request_titles
 from ..sources import storage
 from ..sources.tables import read_activity, read_requests, read_table
 from .preparation import PREPARED_INTERACTIONS_SQL, split_ratings
+from .reports import DEDUPLICATED_ACTIVITY_SQL
 
 _PREPARED = f"WITH prepared AS ({PREPARED_INTERACTIONS_SQL})"
 
@@ -85,6 +87,25 @@ problems AS (
 SELECT DISTINCT side, key, problem FROM problems
 """
 
+MODEL_COVERAGE_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id AS known_user FROM user_params WHERE user_id IS NOT NULL),
+g AS (SELECT DISTINCT game AS known_game FROM game_params WHERE game IS NOT NULL),
+active AS (
+  SELECT CAST(received_at AS DATE) AS day,
+         count(DISTINCT known_user) / nullif(count(DISTINCT user_id), 0) AS active_user_share,
+         count(DISTINCT known_game) / nullif(count(DISTINCT game), 0) AS active_game_share
+  FROM ({DEDUPLICATED_ACTIVITY_SQL}) LEFT JOIN u ON user_id = known_user LEFT JOIN g ON game = known_game
+  GROUP BY 1),
+asked AS (
+  SELECT CAST(requested_at AS DATE) AS day, count(*) AS n_requests,
+         count(*) FILTER (WHERE known_user IS NOT NULL AND known_game IS NOT NULL) / count(*) AS request_share,
+         count(DISTINCT known_user) / nullif(count(DISTINCT user_id), 0) AS requested_user_share,
+         count(DISTINCT known_game) / nullif(count(DISTINCT game), 0) AS requested_game_share
+  FROM score_requests LEFT JOIN u ON user_id = known_user LEFT JOIN g ON game = known_game
+  WHERE requested_at IS NOT NULL GROUP BY 1)
+SELECT asked.*, active_user_share, active_game_share FROM asked LEFT JOIN active USING (day)
+"""
+
 _BATCH = f"""{_PREPARED},
 known AS (
   SELECT p.user_id, p.game, p.rating FROM prepared p
@@ -174,6 +195,11 @@ def run_validate_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_model_tables(*_model(spark, data_dir))
 
 
+def run_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, games, _ = _model(spark, data_dir)
+    return model_coverage(read_activity(spark, data_dir), read_requests(spark, data_dir), users, games)
+
+
 def run_unmatched_request_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_request_titles(read_requests(spark, data_dir), read_table(spark, data_dir, "game_params"))
 

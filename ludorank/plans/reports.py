@@ -101,6 +101,14 @@ SELECT CAST(received_at AS DATE) AS day,
 FROM rec GROUP BY 1
 """
 
+USER_HISTORY_SUMMARY_SQL = f"""
+WITH rec AS ({DEDUPLICATED_ACTIVITY_SQL})
+SELECT user_id, min(logged_at) AS first_activity, max(logged_at) AS last_activity,
+       count(DISTINCT CAST(logged_at AS DATE)) AS active_days,
+       count(*) FILTER (WHERE behavior = 'play' AND hours > 0 AND isfinite(hours) AND game IS NOT NULL) AS n_sessions
+FROM rec WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
 DAILY_PLAYTIME_SQL = f"""
 WITH valid AS ({_VALID_SQL})
 SELECT game, CAST(logged_at AS DATE) AS day, count(*) AS n_sessions, CAST(sum(CAST(round(hours * 1000000) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS total_hours
@@ -139,6 +147,10 @@ def run_game_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return engagement.game_engagement_summary(read_activity(spark, data_dir))
 
 
+def run_user_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.user_history_summary(read_activity(spark, data_dir))
+
+
 def run_late_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.late_activity_share(read_activity(spark, data_dir))
 
