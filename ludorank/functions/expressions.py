@@ -78,33 +78,24 @@ def dot(a: str | Column, b: str | Column) -> Column:
     return F.aggregate(F.zip_with(col(a), col(b), lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-# Hours are summed as whole micro-hours (64-bit integers), so a total is the
-# exact sum of its inputs, whatever order a partitioning adds them in.
-MICROS_PER_HOUR = 1_000_000
-
-
-def micro_hours(c: str | Column) -> Column:
-    """Hours as a whole number of micro-hours."""
-    return F.round(col(c) * F.lit(float(MICROS_PER_HOUR))).cast("long")
-
-
-def hours_from_micros(c: str | Column) -> Column:
-    return col(c).cast("double") / F.lit(float(MICROS_PER_HOUR))
-
-
 SIGNIFICANT_DIGITS = 12
 
 
-def exact_hours_sum(c: str | Column) -> Column:
-    """Sum of hours of any finite size, to twelve significant digits, which hides
+def steady_hours(c: str | Column) -> Column:
+    """A sum of hours of any finite size, to twelve significant digits, which hides
     the order of addition."""
-    total = F.sum(col(c))
+    total = col(c)
     places = F.lit(SIGNIFICANT_DIGITS - 1) - F.floor(F.log10(total))
     up, down = F.pow(F.lit(10.0), places), F.pow(F.lit(10.0), -places)
     rounded = F.when(places >= 0, F.rint(total * up) / up).otherwise(F.rint(total / down) * down)
     return F.when((total > 0) & (places < 300), rounded).otherwise(total)
 
 
+def exact_hours_sum(c: str | Column) -> Column:
+    """Total hours of a group, the same on every partitioning."""
+    return steady_hours(F.sum(col(c)))
+
+
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone is."""
     micros = F.unix_micros(col(c))

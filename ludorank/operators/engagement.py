@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import PURCHASE, hours_from_micros, is_valid_play, micro_hours, utc_date
+from ..functions.expressions import PURCHASE, exact_hours_sum, is_valid_play, utc_date
 from .records import deduplicate_activity
 
 # Relative standard deviation asked of the HyperLogLog++ distinct counter.
@@ -44,20 +44,20 @@ def game_engagement_summary(activity: DataFrame) -> DataFrame:
         .agg(
             F.max("is_purchase").alias("is_purchase"),
             F.max("is_valid").alias("is_valid"),
-            F.max(F.when(F.col("is_valid"), micro_hours("hours"))).alias("valid_micros"),
+            F.max(F.when(F.col("is_valid"), F.col("hours"))).alias("valid_hours"),
         )
     )
     per_user = per_record.groupBy("game", "user_id").agg(
         F.max("is_purchase").alias("owns"),
         F.max("is_valid").alias("plays"),
         F.count_if("is_valid").alias("sessions"),
-        F.sum("valid_micros").alias("micros"),
+        F.sum("valid_hours").alias("hours"),
     )
     return per_user.groupBy("game").agg(
         F.count_if(F.col("owns") & F.col("user_id").isNotNull()).alias("n_owners"),
         F.count_if(F.col("plays")).alias("n_players"),
         F.sum("sessions").cast("long").alias("n_sessions"),
-        hours_from_micros(F.coalesce(F.sum("micros"), F.lit(0))).alias("total_hours"),
+        F.coalesce(exact_hours_sum("hours"), F.lit(0.0)).alias("total_hours"),
     )
 
 

@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.expressions import hours_from_micros, is_valid_play, micro_hours
+from ..functions.expressions import is_valid_play, steady_hours
 from ..sources import changelog
 
-# Stored totals keep exact micro-hours, so merging batches adds no rounding.
+# Stored sums keep all their digits; only reads round them.
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
         T.StructField("game", T.StringType()),
-        T.StructField("micro_hours", T.LongType()),
+        T.StructField("hours", T.DoubleType()),
         T.StructField("n_records", T.LongType()),
     ]
 )
@@ -62,18 +62,18 @@ def merge_batch(
     delta = (
         once.join(fresh.select("activity_id"), "activity_id", "left_semi")
         .groupBy("user_id", "game")
-        .agg(F.sum(micro_hours("hours")).alias("_micros"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("hours").alias("_hours"), F.count(F.lit(1)).alias("_n"))
     )
     versions = changelog.read_versions(spark, table_dir, TOTALS_SCHEMA, before=batch_id)
     if versions is None:
-        updated = delta.select("user_id", "game", F.col("_micros").alias("micro_hours"), F.col("_n").alias("n_records"))
+        updated = delta.select("user_id", "game", F.col("_hours").alias("hours"), F.col("_n").alias("n_records"))
     else:
         earlier = versions.join(delta.select("user_id", "game"), ["user_id", "game"], "left_semi")
         prior = changelog.current(earlier, ["user_id", "game"])
         updated = delta.join(prior, ["user_id", "game"], "left").select(
             "user_id",
             "game",
-            (F.coalesce(F.col("micro_hours"), F.lit(0)) + F.col("_micros")).alias("micro_hours"),
+            (F.coalesce(F.col("hours"), F.lit(0.0)) + F.col("_hours")).alias("hours"),
             (F.coalesce(F.col("n_records"), F.lit(0)) + F.col("_n")).alias("n_records"),
         )
     changelog.write_batch(updated, table_dir, batch_id)
@@ -85,4 +85,4 @@ def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current totals, latest version of every pair: user_id, game,
     total_hours, n_records."""
     latest = changelog.read_current(spark, table_dir, TOTALS_SCHEMA, ["user_id", "game"])
-    return latest.select("user_id", "game", hours_from_micros("micro_hours").alias("total_hours"), "n_records")
+    return latest.select("user_id", "game", steady_hours("hours").alias("total_hours"), "n_records")

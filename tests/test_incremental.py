@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ludorank.operators.engagement import game_engagement_summary
 from ludorank.operators.merge import merge_batch, read_totals
 from ludorank.operators.ratings import implicit_ratings, pair_totals
 from ludorank.sources.tables import ACTIVITY_SCHEMA, REQUESTS_SCHEMA
@@ -142,3 +143,14 @@ def test_merge_with_snapshots_equals_pair_totals(spark, scratch_dir):
         merge_batch(spark, log.where(day == F.lit(d)), table, ids, n, snapshot_every=2)
     got = sorted(tuple(r) for r in read_totals(spark, table).collect())
     assert got == sorted(tuple(r) for r in pair_totals(log).collect())
+
+
+def test_hours_of_any_size_merge_and_sum_up(spark, scratch_dir):
+    sizes = [1e-7, 3e-7, 1e14, 2e14]
+    rows = [(i, "a", "tiny" if h < 1 else "huge", "play", h, "web", T0, T0) for i, h in enumerate(sizes)]
+    log = spark.createDataFrame(rows, ACTIVITY_SCHEMA)
+    for batch in (0, 1):
+        merge_batch(spark, log.where(F.col("activity_id") % 2 == batch), f"{scratch_dir}/totals", f"{scratch_dir}/ids", batch)
+    merged = {r["game"]: r["total_hours"] for r in read_totals(spark, f"{scratch_dir}/totals").collect()}
+    summed = {r["game"]: r["total_hours"] for r in game_engagement_summary(log).collect()}
+    assert merged == summed == {"tiny": pytest.approx(4e-7, rel=1e-11), "huge": pytest.approx(3e14, rel=1e-11)}
