@@ -32,6 +32,7 @@ SAMPLE_ROWS = 200
 SAMPLE_CHARACTERS = 400
 _BREAK = np.int32(1 << 30)
 _PIECE = 512
+_SAMPLE_PARTS = 16
 _LETTER = r"\p{L}"
 
 
@@ -136,8 +137,11 @@ def _sample(labelled: DataFrame, language_column: str, text_column: str, rows: i
     language, place = F.col(language_column).alias("language"), F.xxhash64(text_column).alias("place")
     lettered = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(_LETTER))
     smallest = Window.partitionBy("language").orderBy("place")
+    # The smallest of each part first, so that no task ranks all texts of a language.
+    smallest_of_part = Window.partitionBy("language", F.pmod("place", F.lit(_SAMPLE_PARTS))).orderBy("place")
     limits = (
         lettered.select(language, place).distinct()
+        .withColumn("position", F.row_number().over(smallest_of_part)).where(F.col("position") <= rows)
         .withColumn("position", F.row_number().over(smallest)).where(F.col("position") <= rows)
         .groupBy("language").agg(F.max("place").alias("limit")).collect()
     )
