@@ -132,3 +132,11 @@ def gram_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
             term = np.where(left > k, term, np.uint64(k))
         total = total * np.uint64(_BASE) + term
     return mix(total), ranges
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """The name, with as many underscores before it as make it unlike any of the columns."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
