@@ -21,7 +21,8 @@ bytes that follow, so equal suffixes still meet.  Documents that equal an earlie
 one as a whole are settled by their digest and skip steps 2 and 3.
 
 Null and empty texts and texts shorter than ``length`` lose nothing.  Matches
-never cross documents.  Ids are unique integers.
+never cross documents.  Ids are unique integers; documents without one keep their
+text and are compared with no other.
 """
 
 from __future__ import annotations
@@ -304,6 +305,9 @@ def _compared(docs: DataFrame, settled: DataFrame, splitters: np.ndarray, length
 def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes."""
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    unnamed = docs.where("id is null").select(
+        F.col("id").alias(id_column), F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept")
+    )
     docs = docs.where("id is not null")  # as in the inner join, so that both joins read one shuffle of the texts
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     splitters = _splitters(docs, length, -(-total // BUCKET_BYTES))
@@ -341,4 +345,4 @@ def remove_repeated_text(docs: DataFrame, *, length: int = LENGTH, id_column: st
                 kept = pa.Array.from_buffers(pa.large_binary(), block.num_rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[~gone].tobytes())]).cast(pa.binary())
                 yield pa.record_batch([block.column("id"), *(pa.array(np.diff(x)) for x in (offsets, removed, spans)), kept], names=schema.names)
 
-    return docs.join(marks, "id", "left").select("id", "text", "marks").mapInArrow(tasks, schema)
+    return docs.join(marks, "id", "left").select("id", "text", "marks").mapInArrow(tasks, schema).unionByName(unnamed)
