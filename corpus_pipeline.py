@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorank.llm import byte_tokens, decontamination, jaccard_join, language_id, line_chunks
+from ludorank.llm.buffers import free_name
 from ludorank.llm.queries import BYTE_RANKS
 from ludorank.workspace import materialize
 
@@ -31,14 +32,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut multi-line passages that an earlier document has; drop documents of which nothing is left."""
-    cut = line_chunks.remove_repeats(docs, output="_removed")
-    return _recounted(docs, cut.where("_removed = 0 or text rlike '\\\\S'"))
+    removed = free_name(docs.columns, "removed")
+    cut = line_chunks.remove_repeats(docs, output=removed)
+    return _recounted(docs, cut.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    groups = jaccard_join.link_similar(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near copies keep the document with the smallest id; documents without an id stay."""
+    copies = jaccard_join.link_similar(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludorank.llm.buffers import LOWER, NOT_ALPHANUMERIC, row_blocks, span_hashes, text_bytes, word_spans
+from ludorank.llm.buffers import LOWER, NOT_ALPHANUMERIC, free_name, row_blocks, span_hashes, text_bytes, word_spans
 from ludorank.llm.fm_index import FMIndex
 
 PHRASE_WORDS = 10
@@ -169,14 +169,15 @@ def cut_spans(docs: DataFrame, spans: DataFrame, *, id_column: str = "doc_id", t
     Text between a span's first and last word goes with it.  A document of which no
     word is left is dropped; documents without spans are returned unchanged.
     """
-    hit = spans.where(F.size("spans") > 0).select(id_column, F.col("spans").alias("_spans"))
-    joined = docs.join(hit, id_column, "left").select(*docs.columns, "_spans")
+    found = free_name(docs.columns, "spans")
+    hit = spans.where(F.size("spans") > 0).select(id_column, F.col("spans").alias(found))
+    joined = docs.join(hit, id_column, "left").select(*docs.columns, found)
     schema = docs.schema
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text_column)
-            marks = batch.column("_spans")
+            marks = batch.column(found)
             cut, keep = [], np.ones(batch.num_rows, bool)
             for row in np.flatnonzero(np.asarray(marks.is_valid())):
                 text = texts.slice(int(row), 1)
