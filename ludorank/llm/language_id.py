@@ -192,6 +192,23 @@ def _has_letter(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.nd
     return found
 
 
+def _classify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's place in the languages, or their number if undetermined, confidence and strangeness."""
+    data, offsets = text_bytes(texts)
+    known = _has_letter(texts, data, offsets) & bool(model.languages)
+    coded, ends = _word_symbols(data, offsets, model.symbols)
+    best, score, strange = np.full(len(texts), len(model.languages)), np.zeros(len(texts)), np.full(len(texts), np.nan)
+    if known.any():
+        needed = np.stack([count_phrases(coded, ends, t) / r for t, r in zip(model.tables, model.phrase_rates, strict=True)])
+        least = np.sort(needed, axis=0)
+        second = least[1] if len(model.languages) > 1 else np.full(len(texts), np.inf)
+        best = np.where(known, needed.argmin(axis=0), best)
+        with np.errstate(all="ignore"):
+            score = np.where(known, 1 / (1 + least[0] / second), 0.0)
+            strange = np.where(known, least[0] / np.diff(ends), np.nan)
+    return best, score, strange
+
+
 def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``language``, ``confidence`` and ``strangeness``.
 
@@ -212,19 +229,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
         names = np.array([*m.languages, UNDETERMINED], dtype=object)
         for batch in batches:
             for block in row_blocks(batch, text_column):
-                texts = block.column(text_column)
-                data, offsets = text_bytes(texts)
-                known = _has_letter(texts, data, offsets) & bool(m.languages)
-                coded, ends = _word_symbols(data, offsets, m.symbols)
-                best, score, strange = np.full(len(texts), len(m.languages)), np.zeros(len(texts)), np.full(len(texts), np.nan)
-                if known.any():
-                    needed = np.stack([count_phrases(coded, ends, t) / r for t, r in zip(m.tables, m.phrase_rates, strict=True)])
-                    least = np.sort(needed, axis=0)
-                    second = least[1] if len(m.languages) > 1 else np.full(len(texts), np.inf)
-                    best = np.where(known, needed.argmin(axis=0), best)
-                    with np.errstate(all="ignore"):
-                        score = np.where(known, 1 / (1 + least[0] / second), 0.0)
-                        strange = np.where(known, least[0] / np.diff(ends), np.nan)
+                best, score, strange = _classify(m, block.column(text_column))
                 yield pa.record_batch([block.column(id_column), pa.array(names[best], pa.string()), pa.array(score), pa.array(strange, from_pandas=True)], names=schema.names)
 
     return docs.select(id_column, text_column).mapInArrow(tasks, schema)
@@ -232,12 +237,13 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
 
 def keep_determined(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
     """The documents, unchanged, without those whose language is ``und``."""
-    learned = bool(model.languages)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = LanguageModel(**shared.value)
         for batch in batches:
             for block in row_blocks(batch, text_column):
-                texts = block.column(text_column)
-                yield block.filter(pa.array(_has_letter(texts, *text_bytes(texts)) & learned))
+                best, _, _ = _classify(m, block.column(text_column))
+                yield block.filter(pa.array(best < len(m.languages)))
 
     return docs.mapInArrow(tasks, docs.schema)
