@@ -236,14 +236,18 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
 
 
 def keep_determined(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
-    """The documents, unchanged, without those whose language is ``und``."""
+    """The documents, unchanged, without those whose language is ``und``.
+
+    A model without languages says that of every text; then only those without a letter go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = LanguageModel(**shared.value)
         for batch in batches:
             for block in row_blocks(batch, text_column):
-                best, _, _ = _classify(m, block.column(text_column))
-                yield block.filter(pa.array(best < len(m.languages)))
+                texts = block.column(text_column)
+                keep = _classify(m, texts)[0] < len(m.languages) if m.languages else _has_letter(texts, *text_bytes(texts))
+                yield block.filter(pa.array(keep))
 
     return docs.mapInArrow(tasks, docs.schema)

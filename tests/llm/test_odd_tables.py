@@ -57,6 +57,12 @@ def test_null_ids_and_clashing_columns(spark, docs):
     assert toxicity.score(docs, model).count() == n
 
 
+def test_documents_without_any_language_label_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, "")
+    assert {r["doc_id"] for r in kept.collect()} == {None, *range(3, len(TEXTS))}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, docs, scratch_dir):
     docs.where("doc_id is not null").write.parquet(f"{scratch_dir}/documents.parquet")
     phrase = "twelve words that only a test set has and no document at all"
