@@ -46,7 +46,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of the benchmark; drop documents that consist of them."""
     tests = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _recounted(docs, decontamination.cut_spans(docs, decontamination.find_phrases(docs, tests)))
+    return _recounted(docs, decontamination.cut_phrases(docs, tests))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ PHRASE_WORDS = 10
 PHRASE_BYTES = 32 << 20
 SHARD_WORDS = 1 << 20
 _OTHER = 1
-_MERGE_SPANS = """aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<start:bigint,end:bigint>>),
+_MERGE_SPANS = """aggregate(array_sort(flatten(array({spans}))), cast(array() as array<struct<start:bigint,end:bigint>>),
   (merged, s) -> if(size(merged) > 0 and s.start <= element_at(merged, -1).end,
     concat(slice(merged, 1, size(merged) - 1), array(struct(element_at(merged, -1).start as start, greatest(element_at(merged, -1).end, s.end) as end))),
     concat(merged, array(s))))"""
@@ -96,13 +96,12 @@ def _occurrences(numbers: np.ndarray, phrases: Phrases, longest: int) -> Iterato
             yield shard[index.locate(places)], rows.shape[1], which, owners, ranges
 
 
-def _search(docs: DataFrame, items: list, texts: list, size: int, id_column: str, text_column: str) -> DataFrame:
+def _search(docs: DataFrame, items: list, texts: list, size: int, text_column: str, output: str) -> DataFrame:
+    """The rows, unchanged, with a struct of ``n_words``, ``spans`` and ``items``."""
     shared = docs.sparkSession.sparkContext.broadcast((items, texts))
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    schema = T.StructType([
-        T.StructField(id_column, docs.schema[id_column].dataType), T.StructField("n_words", T.LongType()),
-        T.StructField("spans", T.ArrayType(span)), T.StructField("items", T.ArrayType(T.StringType())),
-    ])
+    found = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", T.ArrayType(span)), T.StructField("items", T.ArrayType(T.StringType()))])
+    schema = T.StructType([*docs.schema.fields, T.StructField(output, found)])
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = None
@@ -132,13 +131,33 @@ def _search(docs: DataFrame, items: list, texts: list, size: int, id_column: str
                 pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
                 pairs = pairs[:, pairs[1] >= 0]
                 rows = np.arange(block.num_rows + 1)
-                yield pa.record_batch([
-                    block.column(id_column), pa.array(np.diff(bounds)),
+                result = pa.StructArray.from_arrays([
+                    pa.array(np.diff(bounds)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, rows), pa.int32()), spans),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs[0], rows), pa.int32()), pa.array(phrases.items[pairs[1]], pa.string())),
-                ], names=schema.names)
+                ], names=found.names)
+                yield pa.record_batch([*block.columns, result], names=schema.names)
 
-    return docs.select(id_column, text_column).mapInArrow(tasks, schema)
+    return docs.mapInArrow(tasks, schema)
+
+
+def _mark(docs: DataFrame, tests: DataFrame, output: str, size: int, text_column: str, test_id_column: str, test_text_column: str) -> DataFrame:
+    """The rows with the result of all searches, each row by itself, whatever its id."""
+    tests = tests.select(F.col(test_id_column).cast("string").alias("item"), F.col(test_text_column).alias("text")).where("text is not null")
+    total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-total // PHRASE_BYTES) or 1
+    columns, found = docs.columns, []
+    for part in range(parts):
+        rows = tests.where(F.expr(f"pmod(xxhash64(text), {parts}) = {part}")).collect()
+        if part:
+            docs = docs.hint("rebalance")  # a stage for each search, so that a task holds the phrases of one
+        found.append(free_name(docs.columns, f"{output}_{part}"))
+        docs = _search(docs, [r["item"] for r in rows], [r["text"] for r in rows], size, text_column, found[-1])
+    if parts == 1:
+        return docs.withColumnRenamed(found[0], output)
+    spans, items = (", ".join(f"{name}.{field}" for name in found) for field in ("spans", "items"))
+    merged = F.struct(F.col(f"{found[0]}.n_words"), F.expr(_MERGE_SPANS.format(spans=spans)).alias("spans"), F.expr(f"array_sort(array_distinct(flatten(array({items}))))").alias("items"))
+    return docs.select(*columns, merged.alias(output))
 
 
 def find_phrases(docs: DataFrame, tests: DataFrame, *, size: int = PHRASE_WORDS, id_column: str = "doc_id", text_column: str = "text", test_id_column: str = "item_id", test_text_column: str = "text") -> DataFrame:
@@ -148,30 +167,19 @@ def find_phrases(docs: DataFrame, tests: DataFrame, *, size: int = PHRASE_WORDS,
     the sorted ids, as strings, of those with a phrase in the document; an item
     without an id marks words but is not listed.
     """
-    tests = tests.select(F.col(test_id_column).cast("string").alias("item"), F.col(test_text_column).alias("text")).where("text is not null")
-    total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // PHRASE_BYTES) or 1
-    found = []
-    for part in range(parts):
-        rows = tests.where(F.expr(f"pmod(xxhash64(text), {parts}) = {part}")).collect()
-        found.append(_search(docs, [r["item"] for r in rows], [r["text"] for r in rows], size, id_column, text_column))
-    if parts == 1:
-        return found[0]
-    result = found[0].withColumn("part", F.lit(0))
-    for part, more in enumerate(found[1:], 1):
-        result = result.unionByName(more.withColumn("part", F.lit(part)))
-    return result.groupBy(id_column).agg(F.max("n_words").alias("n_words"), F.expr(_MERGE_SPANS).alias("spans"), F.expr("array_sort(array_distinct(flatten(collect_list(items))))").alias("items"))
+    found = free_name([id_column, text_column], "found")
+    marked = _mark(docs.select(id_column, text_column), tests, found, size, text_column, test_id_column, test_text_column)
+    return marked.select(id_column, f"{found}.*")
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_phrases(docs: DataFrame, tests: DataFrame, *, size: int = PHRASE_WORDS, text_column: str = "text", test_id_column: str = "item_id", test_text_column: str = "text") -> DataFrame:
     """The documents without their contaminated words; other columns stay as they are.
 
     Text between a span's first and last word goes with it.  A document of which no
     word is left is dropped; documents without spans are returned unchanged.
     """
-    found = free_name(docs.columns, "spans")
-    hit = spans.where(F.size("spans") > 0).select(id_column, F.col("spans").alias(found))
-    joined = docs.join(hit, id_column, "left").select(*docs.columns, found)
+    found = free_name(docs.columns, "found")
+    marked = _mark(docs, tests, found, size, text_column, test_id_column, test_text_column).select(*docs.columns, F.col(f"{found}.spans").alias(found))
     schema = docs.schema
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +187,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, *, id_column: str = "doc_id", t
             texts = batch.column(text_column)
             marks = batch.column(found)
             cut, keep = [], np.ones(batch.num_rows, bool)
-            for row in np.flatnonzero(np.asarray(marks.is_valid())):
+            for row in np.flatnonzero(marks.value_lengths().to_numpy()):
                 text = texts.slice(int(row), 1)
                 data, _ = text_bytes(text)
                 _, starts, ends, _ = _words(text)
@@ -197,4 +205,4 @@ def cut_spans(docs: DataFrame, spans: DataFrame, *, id_column: str = "doc_id", t
             columns = [pa.array(values, texts.type) if values and c == text_column else batch.column(c) for c in schema.names]
             yield pa.record_batch(columns, names=schema.names).filter(pa.array(keep))
 
-    return joined.mapInArrow(tasks, schema)
+    return marked.mapInArrow(tasks, schema)

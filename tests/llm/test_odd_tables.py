@@ -64,11 +64,15 @@ def test_documents_without_any_language_label_stay(spark, docs):
 
 
 def test_pipeline_keeps_clean_documents_once(spark, docs, scratch_dir):
-    docs.where("doc_id is not null").write.parquet(f"{scratch_dir}/documents.parquet")
     phrase = "twelve words that only a test set has and no document at all"
+    leaked = F.when(F.col("doc_id").isNull(), F.concat("text", F.lit(f": {phrase}"))).otherwise(F.col("text"))
+    docs.union(docs.where("doc_id in (3, 6)")).withColumn("text", leaked).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, phrase)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     tokens = corpus_pipeline.run(spark, scratch_dir)
-    kept = {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_tokens.decode(tokens, byte_ranks(spark)).collect()}
+    rows = byte_tokens.decode(tokens, byte_ranks(spark)).collect()
+    kept = {r["doc_id"]: bytes(r["decoded"]).decode() for r in rows}
+    assert len(rows) == len(kept)
+    assert kept[None] == "a text without an id: "
     assert {3, 6} <= kept.keys()
     assert (kept[3], kept[6]) == (PASSAGE, TEXTS[6])
     assert not kept.keys() & {0, 1, 2, 4, 7}
