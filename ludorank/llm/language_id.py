@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 #: Distinct texts per language, and characters of each, that a model is learned from.
 SAMPLE_ROWS = 200
 SAMPLE_CHARACTERS = 400
+#: Text parsed at once; parsing takes some twenty times as much memory.
+PARSED_BYTES = 1 << 20
 _BREAK = np.int32(1 << 30)
 _PIECE = 512
 _SAMPLE_PARTS = 16
@@ -228,7 +230,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
         m = LanguageModel(**shared.value)
         names = np.array([*m.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            for block in row_blocks(batch, text_column):
+            for block in row_blocks(batch, text_column, PARSED_BYTES):
                 best, score, strange = _classify(m, block.column(text_column))
                 yield pa.record_batch([block.column(id_column), pa.array(names[best], pa.string()), pa.array(score), pa.array(strange, from_pandas=True)], names=schema.names)
 
@@ -245,7 +247,7 @@ def keep_determined(docs: DataFrame, model: LanguageModel, *, text_column: str =
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = LanguageModel(**shared.value)
         for batch in batches:
-            for block in row_blocks(batch, text_column):
+            for block in row_blocks(batch, text_column, PARSED_BYTES):
                 texts = block.column(text_column)
                 keep = _classify(m, texts)[0] < len(m.languages) if m.languages else _has_letter(texts, *text_bytes(texts))
                 yield block.filter(pa.array(keep))
