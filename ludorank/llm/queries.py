@@ -13,12 +13,16 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludorank.llm import byte_tokens, collision_search, decontamination, jaccard_join, language_id, line_chunks, repeated_text, token_files, toxicity, warc
+from ludorank.llm import (
+    byte_tokens, collision_search, decontamination, exact_copies, infilling, jaccard_join, language_id, line_chunks,
+    periodic_runs, repeated_text, token_files, toxicity, warc,
+)
 from ludorank.workspace import scratch_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+INFILLING_SEED = 42
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +103,28 @@ def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         tokenizer = file.read()
     files = token_files.write_tokens(_documents(spark, data_dir), tokenizer, scratch_path(spark, "tokens"), end_id=END_OF_DOCUMENT)
     return token_files.read_tokens(files).select(F.col("id").alias("doc_id"), "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest of them, and digests of all runs
+    and of the text without their repetitions."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def run_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay when texts that differ in white space only are reduced to one."""
+    marked = exact_copies.mark_copies(_documents(spark, data_dir))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def run_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange half of the documents for filling in their middle, and rebuild all of them from that."""
+    arranged = infilling.rearrange(_documents(spark, data_dir), seed=INFILLING_SEED)
+    return infilling.restore(arranged).select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
