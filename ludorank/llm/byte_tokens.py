@@ -33,6 +33,10 @@ _SAFE_CUT = regex.compile(
     r"(?<=\S)(?=[ \n\t])|(?<=\p{L})(?=[!-&(-@\[-`{-~、。，！？；：])|(?<=[0-9])(?=[A-Za-z])"
 )
 
+#: The split pattern cannot match such long white space.  Its match is known: all of the run at the
+#: end of a text, else all but the last character, which may belong to the word after it.
+_LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_TEXT},}}")
+
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a ``.tiktoken`` file, from any path that Spark reads."""
@@ -63,11 +67,21 @@ def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def _encode_text(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    pieces = [np.array(encoder.encode_ordinary(piece), dtype=np.int32) for piece in cut_safely(text or "")]
+def _encode_text(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    pieces = [np.array(encoder.encode_ordinary(piece), dtype=np.int32) for piece in cut_safely(text)]
     return pieces[0] if len(pieces) == 1 else np.concatenate(pieces)
 
 
+def _encode_spacious(encoder: tiktoken.Encoding, undivided: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text with long white space, which ``undivided`` encodes as one match."""
+    pieces, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        pieces += [_encode_text(encoder, text[start : run.start()]), np.array(undivided.encode_ordinary(text[run.start() : end]), np.int32)]
+        start = end
+    return np.concatenate([*pieces, _encode_text(encoder, text[start:])])
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id and ``token_ids`` for its whole text.
 
@@ -77,11 +91,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType), T.StructField("token_ids", T.ArrayType(T.IntegerType(), False))])
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = undivided = None
+
+        def ids_of(text: str | None) -> np.ndarray:
+            nonlocal undivided
+            if len(text or "") < LONG_TEXT or not _LONG_SPACE.search(text):
+                return _encode_text(encoder, text or "")
+            undivided = undivided or _encoding(shared.value, "(?s:.+)")
+            return _encode_spacious(encoder, undivided, text)
+
         for batch in batches:
             encoder = encoder or _encoding(shared.value, pattern)
             for block in row_blocks(batch, text_column):
-                ids = [_encode_text(encoder, text) for text in block.column(text_column).to_pylist()]
+                ids = [ids_of(text) for text in block.column(text_column).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch([block.column(id_column), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], names=[id_column, "token_ids"])
 

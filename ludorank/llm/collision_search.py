@@ -95,9 +95,12 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, *, id_column: str = "vec_id", vector_column: str = "embedding", seed: int = 7) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), the neighbour's id and ``score`` for each query's ``k`` nearest."""
+    """``query_id``, ``rank`` (from 1), the neighbour's id and ``score`` for each query's ``k`` nearest.
+
+    Vectors without an id take no part.
+    """
     def prepared(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where(usable(F.col("vector")))
+        return df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector")))
 
     vectors, queries = prepared(vectors), prepared(queries)
     first = vectors.agg(F.count("*").alias("n"), F.min_by(F.size("vector"), "id").alias("width")).first()

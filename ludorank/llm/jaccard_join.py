@@ -13,8 +13,8 @@ an order that puts the corpus' most frequent shingles last:
 * The size that parts small from large is the one with the least estimated cost.
 
 Sets that meet in a list form candidate groups.  Each group's texts are read
-again and all its sets are compared exactly; a group too large for one task is
-cut into parts, and every two parts meet in a task.  Equal sets count as one
+again and all its sets are compared exactly, a block of sets at a time; a group too
+large for one task is cut into parts, and every two parts meet in a task.  Equal sets count as one
 throughout, and each task returns at most one link per set, so copies are never
 expanded into pairs.
 
@@ -44,11 +44,15 @@ _CELL_BITS = 22
 _CELLS_PER_TASK = 1 << 15
 _CELLS = 1 << 18
 #: Shingles of a group's part; two parts meet in a task.
-PART_SHINGLES = 1 << 20
+PART_SHINGLES = 1 << 19
+#: Pairs of sets whose common shingles are counted at once, and text parsed at once.
+_CELLS_AT_ONCE = 1 << 20
+_PARSED_BYTES = 1 << 20
 _LARGEST_BOUNDARY = 200
 #: A large set is looked up by one more shingle for each so many of its own than a link needs.
 _MORE = 20
 _ROUNDS = 2
+_OTHER_HASH = 0xC2B2AE3D27D4EB4F
 _BESIDE = (("before", F.lag), ("after", F.lead))
 
 
@@ -140,6 +144,11 @@ def _keys(grams: np.ndarray, order: Order, percent: int) -> tuple[np.ndarray, np
     return singles, pairs
 
 
+def _fingerprint(grams: np.ndarray) -> bytes:
+    """128 bits that tell sets apart."""
+    return mix(grams).sum(dtype=np.uint64).tobytes() + mix(grams ^ np.uint64(_OTHER_HASH)).sum(dtype=np.uint64).tobytes()
+
+
 def _profiles(docs: DataFrame, order: Order, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Per document its set's size, fingerprint (null if empty) and lookup keys."""
     shared = docs.sparkSession.sparkContext.broadcast((order.classes, order.boundary))
@@ -150,14 +159,14 @@ def _profiles(docs: DataFrame, order: Order, size: int, percent: int, id_column:
             for block in row_blocks(batch, text_column):
                 sets = list(_shingle_sets(block.column(text_column), size))
                 singles, pairs = zip(*(_keys(s, how, percent) for s in sets), strict=True)
-                marks = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+                marks = [_fingerprint(s) if len(s) else None for s in sets]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 yield pa.record_batch([
-                    block.column(id_column).cast(pa.int64()), pa.array(sizes), pa.array(marks, mask=sizes == 0),
+                    block.column(id_column).cast(pa.int64()), pa.array(sizes), pa.array(marks, pa.binary()),
                     *(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, k)]), pa.int32()), pa.array(np.concatenate(k).view(np.int64))) for k in (singles, pairs)),
                 ], names=["id", "n_shingles", "mark", "singles", "pairs"])
 
-    return docs.select(id_column, text_column).mapInArrow(tasks, "id long, n_shingles long, mark long, singles array<long>, pairs array<long>")
+    return docs.select(id_column, text_column).mapInArrow(tasks, "id long, n_shingles long, mark binary, singles array<long>, pairs array<long>")
 
 
 def _neighbours(entries: DataFrame, percent: int) -> DataFrame:
@@ -189,60 +198,74 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return meeting.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
 
 
-def _similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All links among the sets, found by counting every pair's common shingles."""
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it reaches over links.
+
+    Common shingles are counted for a block of sets at a time, against all later sets, so
+    memory does not grow with the square of their number.
+    """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     grams, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
-    if n == 2:
-        common = np.array([[0, len(grams) - len(np.unique(grams))], [0, 0]])
-    else:
-        names, column = np.unique(grams, return_inverse=True)
-        times = np.bincount(column)
-        common = np.zeros((n, n), np.float32)
-        often = np.flatnonzero(times > max(2, n // 16))
-        place = np.full(len(names), -1)
-        place[often] = np.arange(len(often))
-        for low in range(0, len(often), 4096):
-            here = (place[column] >= low) & (place[column] < low + 4096)
-            matrix = np.zeros((n, min(4096, len(often) - low)), np.float32)
-            matrix[owner[here], place[column[here]] - low] = 1
-            common += matrix @ matrix.T
-        rare = (place[column] < 0) & (times[column] > 1)
-        by = np.argsort(column[rare], kind="stable")
-        member, group = owner[rare][by], column[rare][by]
-        for gap in range(1, int(times[group].max()) if len(group) else 1):
-            same = group[gap:] == group[:-gap]
-            a, b = member[:-gap][same], member[gap:][same]
-            np.add.at(common, (np.minimum(a, b), np.maximum(a, b)), 1)
-    a, b = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), 1))
-    return a, b
+    column = np.unique(grams, return_inverse=True)[1]
+    times = np.bincount(column)
+    often = times > max(2, n // 8)  # at most eight times as many as a set has on average
+    place = np.cumsum(often) - 1
+    here = often[column]
+    matrix = np.zeros((n, int(often.sum())), np.float32)
+    matrix[owner[here], place[column[here]]] = 1
+    # The other shingles as lists of ascending owners; each entry meets those after it.
+    here = ~here & (times[column] > 1)
+    by = np.lexsort([owner[here], column[here]])
+    member, lists = owner[here][by], column[here][by]
+    after = np.searchsorted(lists, lists, "right") - np.arange(len(lists)) - 1
+    by_member = np.argsort(member, kind="stable")
+    bounds = np.searchsorted(member[by_member], np.arange(n + 1))
+    pairs = np.concatenate([[0], np.cumsum(after[by_member])])[bounds]
+    label = np.arange(n)
+    low = 0
+    while low < n - 1:
+        width = n - low
+        high = min(low + max(1, _CELLS_AT_ONCE // width), int(np.searchsorted(pairs, pairs[low] + _CELLS_AT_ONCE, "right")) - 1)
+        high = max(low + 1, min(high, n))
+        common = matrix[low:high] @ matrix[low:].T
+        entries = by_member[bounds[low] : bounds[high]]
+        meets = after[entries]
+        if meets.any():
+            other = np.arange(meets.sum()) + np.repeat(entries + 1 - np.cumsum(meets) + meets, meets)
+            cells = np.repeat((member[entries] - low) * width, meets) + member[other] - low
+            common += np.bincount(cells, minlength=common.size).reshape(common.shape)
+        a, b = np.nonzero(100 * common >= percent * (sizes[low:high, None] + sizes[None, low:] - common))
+        fresh = label[a + low] != label[b + low]
+        if fresh.any():
+            moved = np.flatnonzero(label != np.arange(n))
+            label = smallest_linked(n, np.concatenate([moved, a[fresh] + low]), np.concatenate([label[moved], b[fresh] + low]))
+        low = high
+    return label
 
 
 def _verify(docs: DataFrame, members: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Links between the members of each candidate group, at most one per member and task."""
-    in_order = Window.partitionBy("component").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    parts = members.withColumn("part", F.floor((F.sum("n_shingles").over(in_order) - 1) / PART_SHINGLES))
-    last = parts.groupBy("component").agg(F.max("part").alias("last"))
+    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     # Small groups share tasks; part i of a large one meets every part j.
     bins = F.lit(max(1, int((members.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES) * 2))
-    unit = F.when(F.col("last") == 0, F.array(F.concat(F.lit("bin "), F.pmod(F.xxhash64("component"), bins).cast("string")))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("last")), lambda j: F.concat_ws(" ", F.col("component"), F.least("part", j), F.greatest("part", j)))
+    last = F.floor((F.col("total") - 1) / PART_SHINGLES)
+    part = F.pmod(F.xxhash64("id"), last + 1)
+    unit = F.when(last == 0, F.array(F.concat(F.lit("bin "), F.pmod(F.xxhash64("component"), bins).cast("string")))).otherwise(
+        F.transform(F.sequence(F.lit(0).cast("long"), last), lambda j: F.concat_ws(" ", F.col("component"), F.least(part, j), F.greatest(part, j)))
     )
-    placed = parts.join(last, "component").select("id", "component", unit.alias("units"))
+    placed = members.join(totals, "component").select("id", "component", unit.alias("units"))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = probably_among(texts, members, "id").hint("merge").join(placed, "id")
     texts = texts.select("id", "component", "text", F.explode("units").alias("unit"))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
-        sets = list(_shingle_sets(table["text"], size))
+        sets = [s for batch in table.select(["text"]).to_batches() for block in row_blocks(batch, "text", _PARSED_BYTES) for s in _shingle_sets(block["text"], size)]
         by = np.lexsort([ids, groups])
         a, b = [], []
         for rows in np.split(by, np.flatnonzero(np.diff(groups[by])) + 1):
             if len(rows) > 1:
-                x, y = _similar([sets[r] for r in rows], percent)
-                label = smallest_linked(len(rows), x, y)
+                label = _linked([sets[r] for r in rows], percent)
                 moved = np.flatnonzero(label != np.arange(len(rows)))
                 a.append(ids[rows[moved]])
                 b.append(ids[rows[label[moved]]])

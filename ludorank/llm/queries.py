@@ -76,10 +76,12 @@ def run_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.register(spark)
     folder = scratch_path(spark, "archive")
     warc.write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    records = spark.read.format("warc").option("payloads", "false").load(folder)
+    records = spark.read.format("warc").load(folder)
+    # What a record holds is measured; a revisit only states what its first record has.
+    length, digest = F.coalesce(F.length("payload").cast("long"), "payload_length"), F.coalesce(warc.payload_digests("payload"), "payload_digest")
     return records.select(
-        warc.record_numbers("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type", warc.record_numbers("refers_to").alias("refers_to"),
+        warc.record_numbers("record_id").alias("page_id"), length.alias("payload_bytes"),
+        F.regexp_replace(digest, "^sha1:", "").alias("payload_digest"), "record_type", warc.record_numbers("refers_to").alias("refers_to"),
     )
 
 

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from ludorank.workspace import materialize
 
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 4096
+#: Stands for a missing document id in a file.
+NO_ID = -(1 << 63)
 _KNOWN_WORDS = 1 << 20
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Capital letters whose lower case depends on their neighbours or is not one letter.
@@ -187,7 +190,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, *, end_id: int |
     """Encode the documents into files under ``folder`` and return the table of these files.
 
     ``tokenizer`` is the text of a ``tokenizers`` definition.  ``end_id`` follows
-    every document.  Null texts are empty.  Ids are unique integers, never null.
+    every document.  Null texts are empty.  Ids are integers; documents without one come first.
     The table has one row per file, ``section`` numbering them in order.
     """
     spark = docs.sparkSession
@@ -205,7 +208,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, *, end_id: int |
                 block = batch.slice(low, 500)
                 found = encoder.encode([t or "" for t in block.column(text_column).to_pylist()])
                 packed = [pack(np.frombuffer(ids + ending, "<u4"), bits) for ids in found]
-                ids = block.column(id_column).cast(pa.int64())
+                ids = pc.fill_null(block.column(id_column).cast(pa.int64()), NO_ID)
                 sections = np.searchsorted(shared.value[1], ids.to_numpy(), "left").astype(np.int32)
                 counts = np.array([(len(x) + len(ending)) // 4 for x in found], np.int64)
                 yield pa.record_batch([pa.array(sections), ids, pa.array(counts), pa.array(packed, pa.binary())], names=["section", "id", "n", "packed"])
@@ -250,7 +253,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
                         ids = file.ids(int(starts[low]), int(file.ends[high - 1]))
                         ends = np.concatenate([starts[low : low + 1], file.ends[low:high]]) - starts[low]
                         column = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(4 * ends), pa.py_buffer(ids.astype("<u4"))])
-                        yield pa.record_batch([pa.array(file.documents[low:high]), pa.array(starts[low:high] + before), column.cast(pa.binary())], names=schema.names)
+                        yield pa.record_batch([pa.array(file.documents[low:high], mask=file.documents[low:high] == NO_ID), pa.array(starts[low:high] + before), column.cast(pa.binary())], names=schema.names)
 
     sections = 1 + (files.agg(F.max("section")).first()[0] or 0)
     return placed.repartitionById(sections, "section").mapInArrow(tasks, schema)

@@ -34,6 +34,7 @@ _HEADERS = {
     "record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
     "date": "warc-date", "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to",
 }
+_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _COMMITTED = "_committed-"
 _PARTITION_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
@@ -49,10 +50,10 @@ class Written(WriterCommitMessage):
     name: str | None
 
 
-def _read_headers(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Header fields up to the blank line, with names in lower case."""
+def _read_headers(stream: io.BufferedIOBase, end: int | None = None) -> dict[str, str]:
+    """Header fields up to the blank line or the place ``end``, with names in lower case."""
     fields = {}
-    while (line := stream.readline().strip()):
+    while (line := stream.readline(-1 if end is None else max(0, end - stream.tell())).strip()):
         name, _, value = line.decode("utf-8", "replace").partition(":")
         fields[name.lower()] = value.strip()
     return fields
@@ -73,19 +74,16 @@ def read_records(stream: io.BufferedIOBase, wanted: list, payloads: bool = True)
         if all(check(row) for check in wanted):
             length = left
             if headers.get("content-type", "").startswith("application/http"):
-                block = io.BytesIO(stream.read(left))
-                left = 0
-                block.readline()
-                stated = _read_headers(block).get("content-length")
-                length = len(block.getbuffer()) - block.tell()
+                before = stream.tell()
+                stream.readline(left)
+                stated = _read_headers(stream, before + left).get("content-length")
+                length = left = left - (stream.tell() - before)
                 if row["record_type"] == "revisit" and stated is not None:
                     length = int(stated)
-                payload = block.read() if payloads else None
-            elif payloads:
+            payload = None
+            if payloads and row["record_type"] != "revisit":
                 payload, left = stream.read(left), 0
-            else:
-                payload = None
-            yield (*row.values(), length, None if row["record_type"] == "revisit" else payload)
+            yield (*row.values(), length, payload)
         if left:
             stream.seek(left, io.SEEK_CUR)
 
@@ -132,7 +130,7 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as file:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 16) if path.endswith(".gz") else file
+                stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 1 << 16)
                 for row in read_records(stream, wanted, self.payloads):
                     rows.append(row)
                     size += 500 + len(row[-1] or b"")
@@ -212,6 +210,13 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+def payload_digests(column: str) -> F.Column:
+    """The digest that a record states for its payload, computed from the payload."""
+    bits = [F.conv(F.sha1(column).substr(k, 5), 16, 10).cast("int") for k in range(1, 41, 5)]
+    letters = [F.lit(_BASE32).substr(F.shiftright(part, shift).bitwiseAND(F.lit(31)) + 1, F.lit(1)) for part in bits for shift in (15, 10, 5, 0)]
+    return F.concat(F.lit("sha1:"), *letters)
+
+
 def record_ids(column: str) -> F.Column:
     """A record URI that holds a whole number (a version 8 UUID)."""
     digits = F.lower(F.lpad(F.hex(F.col(column).cast("long")), 16, "0"))

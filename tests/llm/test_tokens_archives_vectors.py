@@ -28,6 +28,18 @@ def test_byte_tokens_equal_whole_text_encoding(spark, docs):
     assert len(list(byte_tokens.cut_safely(TEXTS[7]))) > 1
 
 
+def test_very_long_white_space_is_encoded(spark):
+    ranks = byte_tokens.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    whole, long = byte_tokens._encoding(ranks, byte_tokens.SPLIT_PATTERN), byte_tokens.LONG_TEXT
+    spaces = [" " * (long + 5), "a" + "\n" * (long + 1) + " b c", "\t" * long + "7" + " \u3000" * long]
+    huge = [" " * 1_200_000 + "end", "\n" * 1_200_000]
+    docs = spark.createDataFrame(list(enumerate(spaces + huge)), "doc_id long, text string")
+    found = {r["doc_id"]: r["token_ids"] for r in byte_tokens.encode(docs, ranks).collect()}
+    assert [found[k] for k in range(3)] == [whole.encode_ordinary(t) for t in spaces]
+    assert [whole.decode_bytes(found[k]).decode() for k in (3, 4)] == huge
+    assert found[3][-1] == whole.encode_ordinary(" end")[-1]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
@@ -65,6 +77,30 @@ def test_archive_round_trip(spark, scratch_dir):
     assert records.where("target_uri = 'http://example.com/3'").count() == 1
 
 
+def test_plain_archives_and_damaged_payloads(spark, scratch_dir):
+    warc.register(spark)
+    records = [warc.format_record(f"urn:test:{k}", None, "2026-01-01T00:00:00Z", b"x" * k, None) for k in (0, 10, 100_000)]
+    note = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 7\r\n\r\nsoftwar\r\n\r\n"
+    with open(f"{scratch_dir}/plain.warc", "wb") as file:
+        file.write(b"".join([note, *records]).replace(b"x" * 10 + b"\r", b"x" * 9 + b"y\r", 1))
+    table = spark.read.format("warc").load(f"file://{scratch_dir}/plain.warc").withColumn("own", warc.payload_digests("payload"))
+    found = {r["record_id"]: r for r in table.where("record_type = 'response'").collect()}
+    assert [found[f"urn:test:{k}"]["payload_length"] for k in (0, 10, 100_000)] == [0, 10, 100_000]
+    assert [found[f"urn:test:{k}"]["own"] == found[f"urn:test:{k}"]["payload_digest"] for k in (0, 10, 100_000)] == [True, False, True]
+    headers = spark.read.format("warc").option("payloads", "false").load(f"file://{scratch_dir}/plain.warc").collect()
+    assert sorted((r["payload_length"], r["payload"]) for r in headers) == [(0, None), (7, None), (10, None), (100_000, None)]
+
+
+def test_rows_without_an_id(spark, scratch_dir):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs = spark.createDataFrame([(5, "five"), (None, "none"), (-3, None)], "doc_id long, text string")
+    rows = token_files.read_tokens(token_files.write_tokens(docs, definition, f"file://{scratch_dir}/tokens", end_id=2)).orderBy("start").collect()
+    assert [r["id"] for r in rows] == [None, -3, 5]
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert [r["vec_id"] for r in collision_search.nearest(vectors, vectors, 5).orderBy("query_id").collect()] == [2, 0]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 24)).round(3)
