@@ -38,8 +38,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id; documents without an id stay."""
-    copies = jaccard_join.link_similar(docs).where("doc_id <> component_id").select("doc_id")
+    """Of each group of near copies keep the document with the smallest id; documents without an id stay.
+
+    Texts that share an id go only if each of them is a copy.
+    """
+    copies = jaccard_join.link_similar(docs).groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("copied")).where("copied").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
