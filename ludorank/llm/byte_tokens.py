@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ludorank.llm.buffers import row_blocks
+from ludorank.llm.buffers import releasing, row_blocks
 
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -107,7 +107,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch([block.column(id_column), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], names=[id_column, "token_ids"])
 
-    return docs.select(id_column, text_column).mapInArrow(tasks, schema)
+    return docs.select(id_column, text_column).mapInArrow(releasing(tasks), schema)
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], *, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -129,4 +129,4 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], *, ids_column: str = "tok
                 texts = [None if ids is None else b"".join(map(pieces.__getitem__, ids)) for ids in (x.values.to_pylist() if x.is_valid else None for x in block.column(ids_column))]
                 yield pa.record_batch([*(block.column(c) for c in kept), pa.array(texts, pa.binary())], names=[*kept, output])
 
-    return tokens.select(*kept, ids_column).mapInArrow(tasks, schema)
+    return tokens.select(*kept, ids_column).mapInArrow(releasing(tasks), schema)

@@ -13,7 +13,7 @@ every document row gets a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludorank.llm.buffers import LOWER, NOT_ALPHANUMERIC, free_name, row_blocks, span_hashes, text_bytes, word_spans
+from ludorank.llm.buffers import LOWER, NOT_ALPHANUMERIC, free_name, releasing, row_blocks, span_hashes, text_bytes, word_spans
 from ludorank.llm.fm_index import FMIndex
 
 PHRASE_WORDS = 10
@@ -96,8 +96,8 @@ def _occurrences(numbers: np.ndarray, phrases: Phrases, longest: int) -> Iterato
             yield shard[index.locate(places)], rows.shape[1], which, owners, ranges
 
 
-def _search(docs: DataFrame, items: list, texts: list, size: int, text_column: str, output: str) -> DataFrame:
-    """The rows, unchanged, with a struct of ``n_words``, ``spans`` and ``items``."""
+def _search(docs: DataFrame, items: list, texts: list, size: int, text_column: str, output: str) -> tuple[Callable, T.StructType]:
+    """What adds a struct of ``n_words``, ``spans`` and ``items`` to batches of rows, and the new schema."""
     shared = docs.sparkSession.sparkContext.broadcast((items, texts))
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     found = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", T.ArrayType(span)), T.StructField("items", T.ArrayType(T.StringType()))])
@@ -138,26 +138,34 @@ def _search(docs: DataFrame, items: list, texts: list, size: int, text_column: s
                 ], names=found.names)
                 yield pa.record_batch([*block.columns, result], names=schema.names)
 
-    return docs.mapInArrow(tasks, schema)
+    return tasks, schema
 
 
-def _mark(docs: DataFrame, tests: DataFrame, output: str, size: int, text_column: str, test_id_column: str, test_text_column: str) -> DataFrame:
-    """The rows with the result of all searches, each row by itself, whatever its id."""
+def _mark(docs: DataFrame, tests: DataFrame, output: str, size: int, text_column: str, test_id_column: str, test_text_column: str, finish: Callable | None = None, result: T.StructType | None = None) -> DataFrame:
+    """The rows with the result of all searches, each row by itself, whatever its id.
+
+    ``finish`` then turns batches of them into batches of the schema ``result``.
+    """
     tests = tests.select(F.col(test_id_column).cast("string").alias("item"), F.col(test_text_column).alias("text")).where("text is not null")
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // PHRASE_BYTES) or 1
+    if parts == 1:  # one pass, and one Python worker, for the search and what follows
+        rows = tests.collect()
+        search, schema = _search(docs, [r["item"] for r in rows], [r["text"] for r in rows], size, text_column, output)
+        if finish is None:
+            return docs.mapInArrow(releasing(search), schema)
+        return docs.mapInArrow(releasing(lambda batches: finish(search(batches))), result)
     columns, found = docs.columns, []
     for part in range(parts):
         rows = tests.where(F.expr(f"pmod(xxhash64(text), {parts}) = {part}")).collect()
         if part:
             docs = docs.hint("rebalance")  # a stage for each search, so that a task holds the phrases of one
         found.append(free_name(docs.columns, f"{output}_{part}"))
-        docs = _search(docs, [r["item"] for r in rows], [r["text"] for r in rows], size, text_column, found[-1])
-    if parts == 1:
-        return docs.withColumnRenamed(found[0], output)
+        docs = docs.mapInArrow(*_search(docs, [r["item"] for r in rows], [r["text"] for r in rows], size, text_column, found[-1]))
     spans, items = (", ".join(f"{name}.{field}" for name in found) for field in ("spans", "items"))
     merged = F.struct(F.col(f"{found[0]}.n_words"), F.expr(_MERGE_SPANS.format(spans=spans)).alias("spans"), F.expr(f"array_sort(array_distinct(flatten(array({items}))))").alias("items"))
-    return docs.select(*columns, merged.alias(output))
+    merged = docs.select(*columns, merged.alias(output))
+    return merged if finish is None else merged.mapInArrow(finish, result)
 
 
 def find_phrases(docs: DataFrame, tests: DataFrame, *, size: int = PHRASE_WORDS, id_column: str = "doc_id", text_column: str = "text", test_id_column: str = "item_id", test_text_column: str = "text") -> DataFrame:
@@ -179,13 +187,12 @@ def cut_phrases(docs: DataFrame, tests: DataFrame, *, size: int = PHRASE_WORDS,
     word is left is dropped; documents without spans are returned unchanged.
     """
     found = free_name(docs.columns, "found")
-    marked = _mark(docs, tests, found, size, text_column, test_id_column, test_text_column).select(*docs.columns, F.col(f"{found}.spans").alias(found))
     schema = docs.schema
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text_column)
-            marks = batch.column(found)
+            marks = batch.column(found).field("spans")
             cut, keep = [], np.ones(batch.num_rows, bool)
             for row in np.flatnonzero(marks.value_lengths().to_numpy()):
                 text = texts.slice(int(row), 1)
@@ -205,4 +212,4 @@ def cut_phrases(docs: DataFrame, tests: DataFrame, *, size: int = PHRASE_WORDS,
             columns = [pa.array(values, texts.type) if values and c == text_column else batch.column(c) for c in schema.names]
             yield pa.record_batch(columns, names=schema.names).filter(pa.array(keep))
 
-    return marked.mapInArrow(tasks, schema)
+    return _mark(docs, tests, found, size, text_column, test_id_column, test_text_column, tasks, schema)

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludorank.llm.buffers import LOWER, WHITE_SPACE, gram_hashes, mix, row_blocks, span_hashes, text_bytes, word_spans
+from ludorank.llm.buffers import LOWER, WHITE_SPACE, gram_hashes, mix, release_memory, releasing, row_blocks, span_hashes, text_bytes, word_spans
 from ludorank.llm.components import connected_components, smallest_linked
 from ludorank.llm.id_filter import probably_among
 from ludorank.workspace import materialize
@@ -105,7 +105,7 @@ def _count_cells(docs: DataFrame, size: int, text_column: str) -> DataFrame:
             pa.array(np.concatenate([cells[full], sizes[used], [total, distinct]]).astype(np.int64)),
         ], names=["kind", "cell", "times"])
 
-    return docs.select(text_column).mapInArrow(tasks, "kind int, cell long, times long")
+    return docs.select(text_column).mapInArrow(releasing(tasks), "kind int, cell long, times long")
 
 
 def choose_order(docs: DataFrame, size: int, percent: int, text_column: str) -> Order:
@@ -166,7 +166,7 @@ def _profiles(docs: DataFrame, order: Order, size: int, percent: int, id_column:
                     *(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, k)]), pa.int32()), pa.array(np.concatenate(k).view(np.int64))) for k in (singles, pairs)),
                 ], names=["id", "n_shingles", "mark", "singles", "pairs"])
 
-    return docs.select(id_column, text_column).mapInArrow(tasks, "id long, n_shingles long, mark binary, singles array<long>, pairs array<long>")
+    return docs.select(id_column, text_column).mapInArrow(releasing(tasks), "id long, n_shingles long, mark binary, singles array<long>, pairs array<long>")
 
 
 def _neighbours(entries: DataFrame, percent: int) -> DataFrame:
@@ -270,6 +270,8 @@ def _verify(docs: DataFrame, members: DataFrame, size: int, percent: int, id_col
                 a.append(ids[rows[moved]])
                 b.append(ids[rows[label[moved]]])
         none = [np.zeros(0, np.int64)]
+        del sets
+        release_memory()
         return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
 
     return texts.groupBy("unit").applyInArrow(compare, "a long, b long")
@@ -286,7 +288,7 @@ def link_similar(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, similar
     sets = profiles.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "singles", "pairs")))
     groups = connected_components(_candidates(sets, similarity)).withColumnRenamed("node", "id")
     members = materialize(groups.join(profiles.select("id", "n_shingles"), "id"), "members")
-    linked = connected_components(_verify(docs, members, shingle_words, similarity, id_column, text_column))
+    linked = connected_components(materialize(_verify(docs, members, shingle_words, similarity, id_column, text_column), "verified"))
     first = sets.select("mark", F.col("id").alias("first"))
     return (
         profiles.select("id", "n_shingles", "mark").join(first, "mark", "left")

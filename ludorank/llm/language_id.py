@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludorank.llm.buffers import LOWER, row_blocks, text_bytes
+from ludorank.llm.buffers import LOWER, releasing, row_blocks, text_bytes
 
 UNDETERMINED = "und"
 #: Distinct texts per language, and characters of each, that a model is learned from.
@@ -234,7 +234,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id"
                 best, score, strange = _classify(m, block.column(text_column))
                 yield pa.record_batch([block.column(id_column), pa.array(names[best], pa.string()), pa.array(score), pa.array(strange, from_pandas=True)], names=schema.names)
 
-    return docs.select(id_column, text_column).mapInArrow(tasks, schema)
+    return docs.select(id_column, text_column).mapInArrow(releasing(tasks), schema)
 
 
 def keep_determined(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
@@ -252,4 +252,4 @@ def keep_determined(docs: DataFrame, model: LanguageModel, *, text_column: str =
                 keep = _classify(m, texts)[0] < len(m.languages) if m.languages else _has_letter(texts, *text_bytes(texts))
                 yield block.filter(pa.array(keep))
 
-    return docs.mapInArrow(tasks, docs.schema)
+    return docs.mapInArrow(releasing(tasks), docs.schema)
