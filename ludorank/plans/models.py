@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from .. import workspace
 from ..operators import scoring, sgd
 from ..operators.coverage import model_coverage
-from ..operators.factors import initial_model
+from ..operators.extension import fit_new_entities
+from ..operators.factors import GAME, USER, initial_model
 from ..operators.model_checks import validate_model_tables
+from ..operators.outcomes import score_outcomes
+from ..operators.ratings import active_ratings, pair_totals
 from ..operators.titles import unmatched_request_titles
 from ..sources import storage
 from ..sources.tables import read_activity, read_requests, read_table
@@ -106,6 +109,18 @@ asked AS (
 SELECT asked.*, active_user_share, active_game_share FROM asked LEFT JOIN active USING (day)
 """
 
+SCORE_OUTCOMES_SQL = f"""
+WITH plays AS (
+  SELECT user_id, game, logged_at FROM ({DEDUPLICATED_ACTIVITY_SQL})
+  WHERE behavior = 'play' AND hours > 0 AND isfinite(hours) AND logged_at IS NOT NULL)
+SELECT s.request_id, s.score, s.known,
+       max(p.logged_at) FILTER (WHERE p.logged_at < r.requested_at) AS last_played_at,
+       min(p.logged_at) FILTER (WHERE p.logged_at >= r.requested_at) AS next_played_at
+FROM ({SCORED_REQUESTS_SQL}) s JOIN score_requests r USING (request_id)
+LEFT JOIN plays p ON p.user_id = r.user_id AND p.game = r.game
+GROUP BY s.request_id, s.score, s.known
+"""
+
 _BATCH = f"""{_PREPARED},
 known AS (
   SELECT p.user_id, p.game, p.rating FROM prepared p
@@ -200,6 +215,28 @@ def run_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_coverage(read_activity(spark, data_dir), read_requests(spark, data_dir), users, games)
 
 
+def run_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each requested user had played before, and went on to play."""
+    users, games, info = _model(spark, data_dir)
+    mean = scoring.model_info_scalars(info).mean_rating
+    return score_outcomes(read_requests(spark, data_dir), read_activity(spark, data_dir), users, games, mean)
+
+
+def extend_model(ratings: DataFrame, users: DataFrame, games: DataFrame, info: DataFrame, root: str) -> DataFrame:
+    """Fit the users and games of ``ratings`` that the model lacks, store the saved and the new
+    parameters as one model at ``root``, and return the new ones."""
+    meta = scoring.model_info_scalars(info)
+    added = workspace.materialize(fit_new_entities(ratings, users, games, meta.mean_rating, meta.n_factors), "new-parameters")
+    new = lambda side, key: added.where(F.col("side") == side).select(F.col("key").alias(key), "bias", "factors")
+    storage.write_model(users.unionByName(new(USER, "user_id")), games.unionByName(new(GAME, "game")), info, root)
+    return added
+
+
+def run_extend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings = active_ratings(pair_totals(read_activity(spark, data_dir)))
+    return extend_model(ratings, *_model(spark, data_dir), workspace.job_path(spark, "extend-model", "model"))
+
+
 def run_unmatched_request_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_request_titles(read_requests(spark, data_dir), read_table(spark, data_dir, "game_params"))
 
