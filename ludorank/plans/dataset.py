@@ -90,17 +90,17 @@ def run_validation_only_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_interactions_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prepared interactions partitioned by split and load them back."""
-    path = workspace.job_path(spark, "interactions-store")
+    path = workspace.data_set_path(spark, "interactions-store", data_dir)
     storage.write_interactions(prepare_interactions(read_activity(spark, data_dir)), path)
     return storage.read_interactions(spark, path)
 
 
 def run_stats_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dataset statistics as a file and load them back."""
-    path = workspace.job_path(spark, "stats-store")
-    stats = dataset_stats(split_ratings(read_activity(spark, data_dir)), user="user_id", item="game")
-    storage.write_stats(stats, path)
-    return storage.read_stats(spark, path)
+    """Store the dataset statistics beside the interactions that they describe, and load them back."""
+    path = workspace.data_set_path(spark, "stats-store", data_dir)
+    storage.write_interactions(prepare_interactions(read_activity(spark, data_dir)), f"{path}/interactions")
+    storage.write_stats(dataset_stats(storage.read_interactions(spark, f"{path}/interactions")), f"{path}/stats")
+    return storage.read_stats(spark, f"{path}/stats")
 
 
 def run_resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def run_evaluate_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model's three tables and load them back as one keyed table."""
     users, games, info = _model(spark, data_dir)
-    root = workspace.job_path(spark, "model-store", "model")
+    root = workspace.data_set_path(spark, "model-store", data_dir)
     storage.write_model(users, games, info, root)
     users2, games2, info2 = storage.read_model(spark, root)
     meta = scoring.model_info_scalars(info2)

@@ -152,7 +152,7 @@ def run_preparation(
 def run_prepare_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on ``data_dir``'s behaviour log and return the
     stored interactions."""
-    paths = run_preparation(spark, read_activity(spark, data_dir), workspace.job_path(spark, "prepare"))
+    paths = run_preparation(spark, read_activity(spark, data_dir), workspace.data_set_path(spark, "prepare", data_dir))
     return storage.read_interactions(spark, paths.interactions)
 
 

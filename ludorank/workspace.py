@@ -8,6 +8,7 @@ by re-reading them.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,15 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "ludorank-jobs", *parts, uuid.uuid4().hex])
 
 
+def data_set_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The location of what a job stores for the tables in ``data_dir``.
+
+    It is the same on every run, so that a rerun replaces the earlier output, and another
+    one for other tables.
+    """
+    return "/".join([shared_root(spark), "ludorank-jobs", name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]])
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once to a fresh shared location and return the read-back
     table, cutting its lineage.  The plan runs exactly once, so values from

@@ -3,6 +3,7 @@ and no pairwise joins."""
 
 import contextlib
 import io
+import os
 
 import pytest
 
@@ -79,3 +80,14 @@ def test_neighbour_search_has_no_pairwise_join(spark, small_dir):
     df = recommend.run_similar_games(spark, small_dir)
     text = plan_text(df)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_a_rerun_replaces_the_stored_output(spark, small_dir, medium_dir):
+    first, other = models.run_model_store(spark, small_dir).collect(), models.run_model_store(spark, medium_dir)
+    again = models.run_model_store(spark, small_dir)
+    assert sorted(again.collect()) == sorted(first)
+    assert other.count() != len(first)
+    folders = {os.path.dirname(os.path.dirname(f)) for df in (again, other) for f in df.inputFiles()}
+    assert len(folders) == 2
+    everything = {os.path.basename(p) for p in os.listdir(os.path.dirname(next(iter(folders)).removeprefix("file://")))}
+    assert everything == {os.path.basename(f) for f in folders}
