@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import workspace
-from ..operators import engagement, records, titles
+from ..operators import audience, engagement, records, sittings, titles
 from ..operators.ratings import implicit_ratings, pair_totals, user_activity_summary
 from ..sources.tables import read_activity
 
@@ -115,6 +115,35 @@ SELECT game, CAST(logged_at AS DATE) AS day, count(*) AS n_sessions, CAST(sum(CA
 FROM valid WHERE logged_at IS NOT NULL GROUP BY game, CAST(logged_at AS DATE)
 """
 
+PLAY_SESSIONS_SQL = f"""
+WITH plays AS (
+  SELECT user_id, game, hours, epoch_us(logged_at) AS stop,
+         epoch_us(logged_at) - TRY_CAST(round(hours * 3600000000) AS BIGINT) AS start
+  FROM ({DEDUPLICATED_ACTIVITY_SQL})
+  WHERE behavior = 'play' AND hours > 0 AND isfinite(hours) AND user_id IS NOT NULL AND game IS NOT NULL AND logged_at IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN start - max(stop) OVER (PARTITION BY user_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) <= 1800000000
+                 THEN 0 ELSE 1 END AS opens
+  FROM plays WHERE start >= 0),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY start) AS session FROM marked)
+SELECT user_id, make_timestamp(min(start)) AS started_at, make_timestamp(max(stop)) AS ended_at,
+       count(*) AS n_plays, count(DISTINCT game) AS n_games, sum(hours) AS played_hours
+FROM numbered GROUP BY user_id, session
+"""
+
+WEEKLY_RETENTION_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', logged_at) AS DATE) AS week
+  FROM ({DEDUPLICATED_ACTIVITY_SQL}) WHERE user_id IS NOT NULL AND logged_at IS NOT NULL),
+since AS (SELECT week, min(week) OVER (PARTITION BY user_id) AS cohort FROM weeks),
+counts AS (SELECT cohort, week, count(*) AS n FROM since GROUP BY cohort, week),
+calendar AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM weeks)
+SELECT c.cohort AS cohort_week, CAST((k.week - c.cohort) // 7 AS INTEGER) AS weeks_after, c.n AS cohort_size,
+       coalesce(a.n, 0) AS n_active, coalesce(a.n, 0) / c.n AS retention
+FROM counts c JOIN calendar k ON k.week >= c.cohort LEFT JOIN counts a ON a.cohort = c.cohort AND a.week = k.week
+WHERE c.week = c.cohort
+"""
+
 
 def run_valid_play_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_play_records(read_activity(spark, data_dir))
@@ -165,3 +194,20 @@ def run_approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.clean_titles(read_activity(spark, data_dir))
+
+
+def run_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous sessions of every user, to measure real time at the screen."""
+    return sittings.play_sessions(read_activity(spark, data_dir))
+
+
+def run_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's new users who are still active in later weeks."""
+    return audience.weekly_retention(read_activity(spark, data_dir))
+
+
+def run_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users, from daily summaries of the whole log."""
+    summaries = workspace.job_path(spark, "daily-users")
+    audience.add_activity(spark, read_activity(spark, data_dir), summaries, 0)
+    return audience.rolling_active_users(spark, summaries)
