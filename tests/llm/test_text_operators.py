@@ -93,6 +93,25 @@ def components(texts, size, percent):
     return {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
+def test_long_texts_with_a_few_common_phrases_are_not_compared_as_one_group(spark, monkeypatch):
+    rng = random.Random(8)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    phrases = {(i, i + k): prose(16) for i in range(60) for k in range(1, 5)}
+    texts = [" ".join([prose(180), *(p for pair, p in phrases.items() if i in pair)]) for i in range(60)]
+    texts.append(texts[7] + " end")
+    compared, verify = [], jaccard_join._verify
+
+    def watch(docs, members, *rest):
+        compared.extend(members.groupBy("component").count().collect())
+        return verify(docs, members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", watch)
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 3000)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.link_similar(frame(spark, texts), shingle_words=4, similarity=85).collect()}
+    assert found == {k: k if k < 60 else 7 for k in range(61)}
+    assert max(r["count"] for r in compared) < 10
+
+
 @pytest.mark.parametrize("part", [jaccard_join.PART_SHINGLES, 60])
 def test_similar_documents_equal_all_pairs(spark, monkeypatch, part):
     monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part)
