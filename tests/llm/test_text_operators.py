@@ -1,6 +1,7 @@
 """Text operators against brute force on rows made up for the tests."""
 
 import collections
+import hashlib
 import random
 import re
 
@@ -129,6 +130,15 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, part):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == components(texts, 4, 85)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_passages_with_equal_digests_stay_unless_their_bytes_are_equal(spark, monkeypatch, partitions):
+    passage = lambda letter: "\n".join(f"{letter}{k} " * 20 for k in range(10, 14))
+    texts = [passage("a"), passage("b"), passage("a") + "\nown end"]
+    monkeypatch.setattr(line_chunks, "sha256", lambda part: hashlib.sha256(bytes(part).translate(None, b"ab")))
+    kept = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeats(frame(spark, texts, partitions)).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: "own end"}
+
+
 def without_repeated_passages(texts):
     """Every stretch of lines with just over 50 words compared, in the order of the texts."""
     seen, kept = set(), []
