@@ -11,6 +11,9 @@ in an id table partitioned the same way.  A batch
 4. adds those sums to the current totals of the same pairs and writes the
    new versions of only those pairs.
 
+Earlier ids and totals that the batch cannot concern are filtered out where they are
+read, so that a day's merge shuffles about as much as the day brought, not the whole history.
+
 A batch reads only earlier batches and overwrites only its own partitions,
 so running the same batch id again after a failure gives the same table.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import workspace
 from ..functions.expressions import is_valid_play, steady_hours
 from ..sources import changelog
 
@@ -39,6 +43,15 @@ IDS_SCHEMA = T.StructType([T.StructField("activity_id", T.LongType())])
 
 # Batches between snapshots of the totals table (bounds the cost of reads).
 SNAPSHOT_EVERY = 30
+# Hashed keys are told apart by so many places, which bounds what is sent to every task.
+_PLACES = 1 << 22
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys are in ``wanted``, and a few others."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(_PLACES)).alias("_place")
+    places = wanted.select(place).distinct()
+    return rows.select("*", place).join(F.broadcast(places), "_place", "left_semi").drop("_place")
 
 
 def merge_batch(
@@ -54,9 +67,10 @@ def merge_batch(
     once = valid.groupBy("activity_id").agg(F.min(F.struct("user_id", "game", "hours")).alias("_r")).select(
         "activity_id", "_r.user_id", "_r.game", "_r.hours"
     )
+    once = workspace.materialize(once, "arrived")
     seen = changelog.read_versions(spark, ids_dir, IDS_SCHEMA, before=batch_id)
     if seen is not None:
-        once = once.join(seen.select("activity_id"), "activity_id", "left_anti")
+        once = once.join(probably_among(seen.select("activity_id"), once, "activity_id"), "activity_id", "left_anti")
     changelog.write_batch(once.select("activity_id"), ids_dir, batch_id)
     fresh = changelog.read_versions(spark, ids_dir, IDS_SCHEMA).where(F.col(changelog.BATCH_COLUMN) == batch_id)
     delta = (
@@ -64,11 +78,12 @@ def merge_batch(
         .groupBy("user_id", "game")
         .agg(F.sum("hours").alias("_hours"), F.count(F.lit(1)).alias("_n"))
     )
+    delta = workspace.materialize(delta, "delta")
     versions = changelog.read_versions(spark, table_dir, TOTALS_SCHEMA, before=batch_id)
     if versions is None:
         updated = delta.select("user_id", "game", F.col("_hours").alias("hours"), F.col("_n").alias("n_records"))
     else:
-        earlier = versions.join(delta.select("user_id", "game"), ["user_id", "game"], "left_semi")
+        earlier = probably_among(versions, delta, "user_id", "game").join(delta.select("user_id", "game"), ["user_id", "game"], "left_semi")
         prior = changelog.current(earlier, ["user_id", "game"])
         updated = delta.join(prior, ["user_id", "game"], "left").select(
             "user_id",

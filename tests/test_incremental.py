@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludorank.operators.engagement import game_engagement_summary
+from ludorank.operators import merge
 from ludorank.operators.merge import merge_batch, read_totals
 from ludorank.operators.ratings import implicit_ratings, pair_totals
 from ludorank.sources.tables import ACTIVITY_SCHEMA, REQUESTS_SCHEMA
@@ -114,6 +115,14 @@ def test_daily_merge_counts_each_record_once(spark, scratch_dir):
     assert got == sorted(tuple(r) for r in pair_totals(log).collect())
 
 
+def test_a_merge_keeps_only_the_history_that_its_batch_concerns(spark):
+    history = spark.range(200_000).withColumn("game", F.concat(F.lit("g"), F.col("id") % 7))
+    batch = history.where("id % 1000 = 3")
+    kept = {tuple(r) for r in merge.probably_among(history, batch, "id", "game").collect()}
+    assert kept >= {tuple(r) for r in batch.collect()}
+    assert len(kept) < 300
+
+
 def test_snapshots_do_not_change_what_is_read(spark, scratch_dir):
     from pyspark.sql import types as T
 
