@@ -54,6 +54,23 @@ def test_streams_survive_a_restart(spark, scratch_dir, job, reader, batch_equal)
     assert got == sorted(tuple(r) for r in batch_equal(log).collect())
 
 
+def test_a_new_maximum_does_not_rewrite_the_other_ratings(spark, scratch_dir, monkeypatch):
+    """A user with 200 games raises the total of one: its batch stores that pair alone."""
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    first = [(n, "a", f"game {n}", "play", 1.0 + n, "web", T0, T0) for n in range(200)]
+    parts = [first, [(500, "a", "game 7", "play", 900.0, "web", T0, T0 + DAY)], [(501, "a", "game 8", "play", 1.0, "web", T0, T0 + 2 * DAY)]]
+    landing, ckpt, table = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/table"
+    for part, rows in enumerate(parts):
+        spark.createDataFrame(rows, ACTIVITY_SCHEMA).coalesce(1).write.parquet(f"{landing}/part={part}")
+        jobs.stream_implicit_ratings(spark, landing, ckpt, table).awaitTermination()
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(table).select(F.input_file_name().alias("file"))
+    per_batch = {n: stored.where(F.col("file").contains(f"/batch_id={n}/")).count() for n in range(3)}
+    assert per_batch == {0: 201, 1: 2, 2: 2}
+    log = spark.createDataFrame([r for rows in parts for r in rows], ACTIVITY_SCHEMA)
+    got = sorted(tuple(r) for r in jobs.read_implicit_ratings(spark, table).collect())
+    assert got == sorted(tuple(r) for r in implicit_ratings(pair_totals(log)).collect())
+
+
 def test_streams_remember_records_without_a_time_limit(spark, scratch_dir):
     """A copy that comes 20 days later counts once; a file 20 days behind the newest counts."""
     log = made_up_log(spark)
