@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from ludorank import workspace
 from ludorank.operators.engagement import game_engagement_summary
 from ludorank.operators.ratings import pair_totals
 from ludorank.plans import dataset, models, preparation, recommend, reports
@@ -82,7 +83,8 @@ def test_neighbour_search_has_no_pairwise_join(spark, small_dir):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_a_rerun_replaces_the_stored_output(spark, small_dir, medium_dir):
+def test_a_rerun_replaces_the_stored_output(spark, small_dir, medium_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: scratch_dir)  # without what other tests stored
     first, other = models.run_model_store(spark, small_dir).collect(), models.run_model_store(spark, medium_dir)
     again = models.run_model_store(spark, small_dir)
     assert sorted(again.collect()) == sorted(first)
