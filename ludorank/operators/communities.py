@@ -2,7 +2,8 @@
 
 Every game starts as its own community.  In each round all games join the community that most
 of the games linked to them are in, until no game moves.  The graph has a few links per game, so a
-round is one join and two small aggregations, whatever the size of the log.
+round is one join and two small aggregations, whatever the size of the log.  Rounds handle numbers in order
+of the titles instead of the titles themselves, as every round shuffles all links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import workspace
+from .indexing import dense_ids
 
 MOST_ROUNDS = 20
 
@@ -23,7 +25,11 @@ def title_communities(similar: DataFrame, rounds: int = MOST_ROUNDS) -> DataFram
     Columns: game, community, n_titles.  A community keeps its name when the game it is
     named after leaves it.
     """
-    listed = similar.select("game", "other_game")
+    similar = workspace.materialize(similar.select("game", "other_game"), "similar")
+    titles = similar.select("game").union(similar.select("other_game")).distinct()
+    numbers = workspace.materialize(dense_ids(titles.withColumn("same", F.lit(0)), "game", "same", "number").select("game", "number"), "titles")
+    number_of = lambda title: numbers.select(F.col("game").alias(title), F.col("number").alias(f"{title}_number"))
+    listed = similar.join(number_of("game"), "game").join(number_of("other_game"), "other_game").select(F.col("game_number").alias("game"), F.col("other_game_number").alias("other_game"))
     both_ways = listed.union(listed.select("other_game", "game"))
     links = workspace.materialize(both_ways.groupBy("game", "other_game").agg(F.count(F.lit(1)).alias("weight")), "links")
     labels = links.select("game", F.col("game").alias("community")).distinct()
@@ -35,4 +41,6 @@ def title_communities(similar: DataFrame, rounds: int = MOST_ROUNDS) -> DataFram
         labels = workspace.materialize(best.select("game", "best.community", "best.moves"), "communities")
         if labels.where("moves").isEmpty():
             break
-    return labels.select("game", "community", F.count(F.lit(1)).over(Window.partitionBy("community")).alias("n_titles"))
+    sized = labels.select("game", "community", F.count(F.lit(1)).over(Window.partitionBy("community")).alias("n_titles"))
+    named = sized.withColumnsRenamed({"game": "number", "community": "label"}).join(numbers, "number")
+    return named.join(numbers.select(F.col("game").alias("community"), F.col("number").alias("label")), "label").select("game", "community", "n_titles")
